@@ -1,0 +1,89 @@
+"""As-of join: for each left row, the latest right row strictly before it.
+
+Spark has no native as-of join. A plain window over the join keys would put
+every row of a hot key (one huge file, one name read everywhere) into a single
+task, so the lookup is done in two bounded levels:
+
+1. Rows are cut into position buckets of ``bucket_width``. Left and right rows of
+   the same (keys, bucket) meet in one window and each left row takes the last
+   right row before it. A window partition never holds more than
+   ``bucket_width`` positions, however hot the key.
+2. Left rows that found nothing in their bucket fall back to the latest right
+   row of an earlier bucket. Right rows are first reduced (partial aggregation)
+   to one summary per (keys, bucket), so this second window only sees a couple
+   of rows per bucket.
+
+The result is exact: every left row is kept, with ``match`` null when no right
+row of its keys lies before it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKET_WIDTH = 4096
+
+
+def asof_latest_before(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    left_pos: str,
+    right_pos: str,
+    carry: list[str],
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Left rows plus a struct column ``match`` of ``carry`` columns from the right.
+
+    ``match`` comes from the right row with equal ``keys`` and the greatest
+    ``right_pos`` strictly below the left row's ``left_pos``.
+    """
+    left_cols = [c for c in left.columns if c not in keys]
+    width = F.lit(bucket_width)
+    lhs = left.select(
+        *keys,
+        F.floor(F.col(left_pos) / width).alias("_bucket"),
+        F.col(left_pos).alias("_pos"),
+        F.lit(0).alias("_side"),
+        F.struct(*left_cols).alias("_left"),
+        F.lit(None).cast(right.select(F.struct(*carry).alias("m")).schema["m"].dataType).alias("_right"),
+    )
+    rhs = right.select(
+        *keys,
+        F.floor(F.col(right_pos) / width).alias("_bucket"),
+        F.col(right_pos).alias("_pos"),
+        F.lit(1).alias("_side"),
+        F.lit(None).cast(lhs.schema["_left"].dataType).alias("_left"),
+        F.struct(*carry).alias("_right"),
+    )
+    # Level 1: within (keys, bucket). At equal positions the left row sorts first,
+    # so a right row never matches a left row at its own position.
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_pos", "_side").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    level1 = (
+        lhs.unionByName(rhs)
+        .withColumn("_hit", F.last("_right", ignorenulls=True).over(in_bucket))
+        .filter(F.col("_side") == 0)
+        .select(*keys, "_bucket", "_left", "_hit")
+    )
+    # Level 2: the latest right row of any earlier bucket, for unresolved buckets only.
+    summaries = right.groupBy(*keys, F.floor(F.col(right_pos) / width).alias("_bucket")).agg(
+        F.max_by(F.struct(*carry), F.col(right_pos)).alias("_right")
+    )
+    needed = level1.filter(F.col("_hit").isNull()).select(*keys, "_bucket").distinct()
+    across = Window.partitionBy(*keys).orderBy("_bucket", "_side").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    fallback = (
+        needed.select(*keys, "_bucket", F.lit(0).alias("_side"), F.lit(None).cast(summaries.schema["_right"].dataType).alias("_right"))
+        .unionByName(summaries.select(*keys, "_bucket", F.lit(1).alias("_side"), "_right"))
+        .withColumn("_fallback", F.last("_right", ignorenulls=True).over(across))
+        .filter(F.col("_side") == 0)
+        .select(*keys, "_bucket", "_fallback")
+    )
+    joined = level1.join(fallback, [*keys, "_bucket"], "left")
+    return joined.select(
+        *keys, "_left.*", F.coalesce("_hit", "_fallback").alias("match")
+    )
