@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Characters at which str.splitlines() breaks, besides CR (already turned into LF):
 # LF, vertical tab, form feed, the three information separators U+001C-U+001E,
@@ -24,7 +25,7 @@ GENERATED_MARKERS = ("auto-generated", "autogenerated", "do not edit", "do not m
 HEADER_LINES = 10
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _decode_dropping_invalid(content: pd.Series) -> pd.Series:
     return content.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
 

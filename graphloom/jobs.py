@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.ids import error_id, file_id
+from graphloom.functions.sql_text import CORPUS_CTE, uuid5_sql
 from graphloom.functions.text import lf_line_count, splitlines_count
 from graphloom.plans import discovery, events, replay, store
 from graphloom.plans.graph import Graph
@@ -496,3 +497,26 @@ def export_reports(spark, tables_dir):
         rows.extend((r, f, n) for r, f, n, _ in sinks.export_report(df, folder, name))
     return spark.createDataFrame(rows, "report string, format string, rows bigint")
 
+
+
+# ---- reference SQL (DuckDB) of the queries defined in this module ----------------------
+FILE_STABLE_IDS_SQL = f"""
+WITH paths AS (SELECT replace(relative_path, '\\', '/') AS file_path FROM source_files)
+SELECT file_path, {uuid5_sql('file_path')} AS file_id, {uuid5_sql("file_path || ':error'")} AS error_id
+FROM paths
+"""
+
+_BREAKS = ["\\x0A", "\\x0B", "\\x0C", "\\x1C", "\\x1D", "\\x1E", "\\xC2\\x85", "\\xE2\\x80\\xA8", "\\xE2\\x80\\xA9"]
+_BREAK_COUNT = " + ".join(f"(length(esc) - length(replace(esc, '{b}', ''))) // {len(b)}" for b in _BREAKS)
+_ENDS_WITH_BREAK = " OR ".join(f"ends_with(esc, '{b}')" for b in _BREAKS)
+
+LINE_COUNT_MISMATCH_SQL = f"""
+WITH {CORPUS_CTE},
+counted AS (
+    SELECT m.relative_path, m.num_lines AS manifest_lines,
+           (({_BREAK_COUNT}) + CASE WHEN length(esc) > 0 AND NOT ({_ENDS_WITH_BREAK}) THEN 1 ELSE 0 END)::INTEGER AS metadata_lines
+    FROM manifest m JOIN files f USING (relative_path)
+    WHERE f.content IS NOT NULL
+)
+SELECT * FROM counted WHERE manifest_lines <> metadata_lines
+"""

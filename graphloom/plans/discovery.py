@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.functions.sql_text import CORPUS_CTE as _CORPUS
 from graphloom.functions.text import decode_text, header_has_marker, lf_line_count
 from graphloom.session import ship_package
 from graphloom.sources.corpus import normalized_path
@@ -164,3 +165,53 @@ def select_sources(manifest: DataFrame, limit: int = 0, files: list[str] | None
     if limit and limit > 0:
         chosen = chosen.orderBy("relative_path").limit(limit)
     return chosen
+
+
+# ---- reference SQL (DuckDB, over the table source_files) ------------------------------
+
+CATEGORY_COUNTS_SQL = f"""
+WITH {_CORPUS},
+cats(category) AS (VALUES ('source'), ('test'), ('setup'), ('auto-generated'))
+SELECT c.category, count(m.relative_path)::BIGINT AS files
+FROM cats c LEFT JOIN manifest m ON m.category = c.category GROUP BY c.category
+UNION ALL
+SELECT 'total', count(*)::BIGINT FROM manifest
+"""
+
+CATEGORY_SUMMARY_SQL = f"""
+WITH {_CORPUS}
+SELECT category, count(*)::BIGINT AS num_files, sum(size_bytes)::BIGINT AS total_bytes,
+       sum(num_lines)::BIGINT AS total_lines, round_even(avg(num_lines), 1)::DOUBLE AS avg_lines
+FROM manifest GROUP BY category ORDER BY num_files DESC, category
+"""
+
+EXCLUSION_SUMMARY_SQL = f"""
+WITH {_CORPUS}
+SELECT count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE category = 'test')::BIGINT AS test,
+       count(*) FILTER (WHERE category = 'setup')::BIGINT AS setup,
+       count(*) FILTER (WHERE category = 'auto-generated')::BIGINT AS auto_generated,
+       count(*) FILTER (WHERE category <> 'source')::BIGINT AS excluded,
+       count(*) FILTER (WHERE category = 'source')::BIGINT AS source
+FROM manifest
+"""
+
+FLAG_GENERATED_FILES_SQL = f"""
+WITH {_CORPUS}
+SELECT relative_path, by_path, by_header, by_path OR by_header AS is_generated FROM flagged
+"""
+
+SELECT_SOURCE_FILES_SQL = f"""
+WITH {_CORPUS}
+SELECT relative_path FROM manifest WHERE category = 'source'
+"""
+
+MANIFEST_SQL = f"""
+WITH {_CORPUS}
+SELECT relative_path, size_bytes, category, num_lines FROM manifest
+"""
+
+NORMALIZE_CORPUS_PATHS_SQL = r"""
+SELECT replace(relative_path, '\', '/') AS relative_path, content
+FROM source_files WHERE ends_with(replace(relative_path, '\', '/'), '.py')
+"""

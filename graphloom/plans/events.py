@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.functions.sql_text import LOG_CTE as _LOG
+from graphloom.functions.sql_text import field as _field
+from graphloom.functions.sql_text import good as _good
+from graphloom.functions.sql_text import int_field as _int
+from graphloom.functions.sql_text import time_field as _time
 from graphloom.functions.text import lenient_text, text_or_null
 from graphloom.schemas import (
     EDGES_TOPIC, ERRORS_TOPIC, EVENT_SCHEMAS, METADATA_TOPIC, NODES_TOPIC,
@@ -248,3 +253,124 @@ __all__ = [
     "duplicate_message_counts", "latest_by_arrival", "error_type_counts",
     "file_version_history", "duplicate_node_ids",
 ]
+
+
+# ---- reference SQL (DuckDB, over the tables topic_log and topic_config) ----------------
+READ_TOPIC_LOG_SQL = f"""
+WITH {_LOG}
+SELECT topic, "partition", "offset", "timestamp", key_text, value_text FROM objects
+"""
+
+TOPIC_OFFSETS_SQL = """
+WITH per_partition AS (
+    SELECT topic, "partition", min("offset") AS b, max("offset") + 1 AS e FROM topic_log GROUP BY ALL
+), per_topic AS (
+    SELECT topic, sum(b) AS b, sum(e) AS e FROM per_partition GROUP BY topic
+)
+SELECT c.topic, coalesce(p.b, 0)::BIGINT AS "begin", coalesce(p.e, 0)::BIGINT AS "end",
+       (coalesce(p.e, 0) - coalesce(p.b, 0))::BIGINT AS messages
+FROM (SELECT DISTINCT topic FROM topic_config) c LEFT JOIN per_topic p USING (topic)
+"""
+
+FIRST_MESSAGE_PER_TOPIC_SQL = f"""
+WITH {_LOG}
+SELECT topic, arg_min_null("partition", ("offset", "partition")) AS "partition", min("offset") AS "offset",
+       arg_min_null(key_text, ("offset", "partition")) AS key_text,
+       arg_min_null(value_text, ("offset", "partition")) AS value_text
+FROM log GROUP BY topic
+"""
+
+DUPLICATE_MESSAGE_COUNTS_SQL = """
+WITH keyed AS (SELECT * FROM topic_log WHERE key IS NOT NULL),
+copies AS (
+    SELECT topic, sum(n - 1) AS exact_copies FROM (
+        SELECT topic, "partition", key, value, "timestamp", count(*) AS n FROM keyed GROUP BY ALL
+    ) GROUP BY topic
+)
+SELECT topic, count(*)::BIGINT AS messages, count(DISTINCT key)::BIGINT AS distinct_keys,
+       (count(*) - count(DISTINCT key))::BIGINT AS surplus, any_value(c.exact_copies)::BIGINT AS exact_copies
+FROM keyed JOIN copies c USING (topic) GROUP BY topic
+"""
+
+EVENT_CONTRACT_VIOLATIONS_SQL = f"""
+WITH {_LOG},
+keyed AS (SELECT topic, "partition", "offset", json_keys(js) AS k FROM objects WHERE is_object)
+SELECT topic, "partition", "offset",
+       list_sort(list_filter(['event_time', 'schema_version'], lambda x: NOT list_contains(k, x))) AS missing
+FROM keyed
+WHERE NOT list_contains(k, 'event_time') OR NOT list_contains(k, 'schema_version')
+"""
+
+ERROR_TYPE_COUNTS_SQL = f"""
+WITH {_LOG},
+good AS (
+    SELECT {_field('file_path')} AS file_path, {_field('error_type')} AS error_type, "offset", "partition"
+    FROM objects WHERE {_good('cpg-errors', ('file_path',))}
+),
+latest AS (SELECT file_path, arg_max_null(error_type, ("offset", "partition")) AS error_type FROM good GROUP BY file_path)
+SELECT error_type, count(*)::BIGINT AS files FROM latest GROUP BY error_type
+"""
+
+FILE_VERSION_HISTORY_SQL = f"""
+WITH {_LOG},
+good AS (
+    SELECT {_field('file_path')} AS file_path, {_field('sha256')} AS sha256,
+           {_time('processed_at')} AS processed_at, "offset", "partition"
+    FROM objects WHERE {_good('cpg-metadata', ('file_path',))}
+)
+SELECT file_path, count(*)::BIGINT AS publications, count(DISTINCT sha256)::BIGINT AS distinct_hashes,
+       min(processed_at) AS first_processed, max(processed_at) AS last_processed,
+       arg_max_null(sha256, ("offset", "partition")) AS latest_sha256
+FROM good GROUP BY file_path
+"""
+
+DECODE_METADATA_EVENTS_SQL = f"""
+WITH {_LOG},
+rows AS (
+    SELECT *, is_object AND {_field('id')} IS NOT NULL AND {_field('file_path')} IS NOT NULL AS ok
+    FROM objects WHERE topic = 'cpg-metadata'
+)
+SELECT "partition", "offset",
+       CASE WHEN ok THEN {_field('id')} END AS id,
+       CASE WHEN ok THEN {_field('file_path')} END AS file_path,
+       CASE WHEN ok THEN {_int('size_bytes', 64)} END AS size_bytes,
+       CASE WHEN ok THEN {_field('sha256')} END AS sha256,
+       CASE WHEN ok THEN {_int('num_lines')} END AS num_lines,
+       CASE WHEN ok THEN {_time('processed_at')} END AS processed_at,
+       CASE WHEN ok THEN {_field('status')} END AS status,
+       CASE WHEN ok THEN {_field('schema_version')} END AS schema_version,
+       CASE WHEN ok THEN {_time('event_time')} END AS event_time,
+       NOT ok AS malformed
+FROM rows
+"""
+
+DECODE_ERROR_EVENTS_SQL = f"""
+WITH {_LOG},
+rows AS (SELECT *, is_object AND {_field('id')} IS NOT NULL AS ok FROM objects WHERE topic = 'cpg-errors')
+SELECT "partition", "offset",
+       CASE WHEN ok THEN {_field('id')} END AS id,
+       CASE WHEN ok THEN {_field('file_path')} END AS file_path,
+       CASE WHEN ok THEN {_field('error_message')} END AS error_message,
+       CASE WHEN ok THEN {_field('error_type')} END AS error_type,
+       CASE WHEN ok THEN {_field('stack_trace')} END AS stack_trace,
+       CASE WHEN ok THEN {_time('occurred_at')} END AS occurred_at,
+       CASE WHEN ok THEN {_field('schema_version')} END AS schema_version,
+       CASE WHEN ok THEN {_time('event_time')} END AS event_time,
+       NOT ok AS malformed
+FROM rows
+"""
+
+DECODE_EDGE_EVENTS_SQL = f"""
+WITH {_LOG},
+rows AS (SELECT *, is_object AND {_field('id')} IS NOT NULL AS ok FROM objects WHERE topic = 'cpg-edges')
+SELECT "partition", "offset",
+       CASE WHEN ok THEN {_field('id')} END AS id,
+       CASE WHEN ok THEN {_field('source_id')} END AS source_id,
+       CASE WHEN ok THEN {_field('target_id')} END AS target_id,
+       CASE WHEN ok THEN {_field('type')} END AS type,
+       CASE WHEN ok THEN {_field('properties.callee')} END AS callee,
+       CASE WHEN ok THEN {_field('schema_version')} END AS schema_version,
+       CASE WHEN ok THEN {_time('event_time')} END AS event_time,
+       NOT ok AS malformed
+FROM rows
+"""

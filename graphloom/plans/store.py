@@ -17,6 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphloom.functions.sql_text import LOG_CTE as _LOG
+from graphloom.functions.sql_text import field as _field
+from graphloom.functions.sql_text import good as _good
+from graphloom.functions.sql_text import int_field as _int
+from graphloom.functions.sql_text import time_field as _time
 from graphloom.plans.events import decode_topic, good_events, latest_by_arrival
 from graphloom.schemas import EDGES_TOPIC, METADATA_TOPIC, NODES_TOPIC
 
@@ -234,3 +239,147 @@ def latest_file_state(metadata: DataFrame, files: DataFrame) -> DataFrame:
         F.coalesce(F.col("documents"), F.lit(0).cast("bigint")).alias("documents"),
         "sha256", "processed_at",
     )
+
+
+# ---- reference SQL (DuckDB, over the tables topic_log and replay_requests) -------------
+_STORES = f"""{_LOG},
+node_rows AS (
+    SELECT {_field('id')} AS id, {_field('type')} AS type, {_field('label')} AS label,
+           {_field('file_path')} AS file_path, {_field('ast_path')} AS ast_path,
+           {_int('start_line')} AS start_line, {_int('start_column')} AS start_column,
+           {_int('end_line')} AS end_line, {_int('end_column')} AS end_column, {_field('code')} AS code,
+           {_field('schema_version')} AS schema_version, {_time('event_time')} AS event_time,
+           "offset", "partition"
+    FROM objects WHERE {_good('cpg-nodes')}
+),
+nodes AS (
+    SELECT id, arg_max_null(COLUMNS(* EXCLUDE (id, "offset", "partition")), ("offset", "partition"))
+    FROM node_rows GROUP BY id
+),
+edge_rows AS (
+    SELECT {_field('id')} AS id, {_field('source_id')} AS source_id, {_field('target_id')} AS target_id,
+           {_field('type')} AS type, {_field('properties.callee')} AS callee,
+           {_field('schema_version')} AS schema_version, {_time('event_time')} AS event_time,
+           "offset", "partition"
+    FROM objects WHERE {_good('cpg-edges')}
+),
+latest_edges AS (
+    SELECT id, arg_max_null(COLUMNS(* EXCLUDE (id, "offset", "partition")), ("offset", "partition"))
+    FROM edge_rows GROUP BY id
+),
+edges AS (
+    SELECT * FROM latest_edges
+    WHERE source_id IN (SELECT id FROM nodes) AND target_id IN (SELECT id FROM nodes)
+),
+meta_rows AS (
+    SELECT {_field('file_path')} AS file_path, {_field('id')} AS id, {_int('size_bytes', 64)} AS size_bytes,
+           {_field('sha256')} AS sha256, {_int('num_lines')} AS num_lines,
+           {_time('processed_at')} AS processed_at, {_field('status')} AS status,
+           {_field('schema_version')} AS schema_version, {_time('event_time')} AS event_time,
+           "offset", "partition"
+    FROM objects WHERE {_good('cpg-metadata', ('file_path',))}
+),
+metadata AS (
+    SELECT file_path, arg_max_null(COLUMNS(* EXCLUDE (file_path, "offset", "partition")), ("offset", "partition"))
+    FROM meta_rows GROUP BY file_path
+)"""
+
+NODES_PER_FILE_SQL = f"""
+WITH {_STORES}
+SELECT file_path, count(*)::BIGINT AS nodes FROM nodes GROUP BY file_path ORDER BY nodes DESC, file_path
+"""
+
+EDGE_TYPE_COUNTS_SQL = f"""
+WITH {_STORES}
+SELECT type, count(*)::BIGINT AS edges FROM edges GROUP BY type ORDER BY edges DESC, type
+"""
+
+TOP_NODE_TYPES_SQL = f"""
+WITH {_STORES},
+counts AS (SELECT type, count(*)::BIGINT AS nodes FROM nodes GROUP BY type)
+SELECT (row_number() OVER (ORDER BY nodes DESC, type))::INTEGER AS rank, type, nodes
+FROM counts ORDER BY nodes DESC, type LIMIT 10
+"""
+
+METADATA_COUNT_SQL = f"""
+WITH {_STORES}
+SELECT count(*)::BIGINT AS documents FROM metadata
+"""
+
+GRAPH_NODE_VIEW_SQL = f"""
+WITH {_STORES}
+SELECT id, type, label, file_path, start_line, start_column, end_line, end_column, code, schema_version, event_time
+FROM nodes
+"""
+
+GRAPH_STORE_REPORT_SQL = f"""
+WITH {_STORES}
+SELECT (SELECT count(*) FROM nodes)::BIGINT AS nodes,
+       (SELECT count(*) FROM edges)::BIGINT AS edges,
+       (SELECT count(*) FROM edges WHERE type = 'AST')::BIGINT AS ast,
+       (SELECT count(*) FROM edges WHERE type = 'CFG')::BIGINT AS cfg,
+       (SELECT count(*) FROM edges WHERE type = 'DFG')::BIGINT AS dfg,
+       (SELECT count(*) FROM edges WHERE type = 'CALL')::BIGINT AS call,
+       (SELECT count(DISTINCT file_path) FROM nodes)::BIGINT AS files,
+       (SELECT count(*) FROM (SELECT id FROM nodes GROUP BY id HAVING count(*) > 1))::BIGINT AS duplicate_node_ids
+"""
+
+FILE_GRAPH_STATE_SQL = f"""
+WITH {_STORES},
+wanted AS (SELECT DISTINCT file_path FROM replay_requests)
+SELECT w.file_path,
+       (SELECT count(*) FROM nodes n WHERE n.file_path = w.file_path)::BIGINT AS nodes,
+       (SELECT count(*) FROM edges e JOIN nodes n ON e.source_id = n.id WHERE n.file_path = w.file_path)::BIGINT AS edges
+FROM wanted w
+"""
+
+LATEST_FILE_STATE_SQL = f"""
+WITH {_STORES},
+wanted AS (SELECT DISTINCT file_path FROM replay_requests)
+SELECT w.file_path, count(m.file_path)::BIGINT AS documents, any_value(m.sha256) AS sha256,
+       any_value(m.processed_at) AS processed_at
+FROM wanted w LEFT JOIN metadata m USING (file_path) GROUP BY w.file_path
+"""
+
+STALE_NODES_SQL = f"""
+WITH {_STORES}
+SELECT n.id, n.file_path, n.ast_path, n.event_time, m.event_time AS latest_run
+FROM nodes n JOIN metadata m USING (file_path)
+WHERE m.event_time IS NOT NULL AND (n.event_time IS NULL OR n.event_time < m.event_time)
+"""
+
+_LOGGED = f"""{_LOG},
+node_ids AS (SELECT DISTINCT {_field('id')} AS id FROM objects WHERE topic = 'cpg-nodes' AND is_object AND {_field('id')} IS NOT NULL),
+logged_edges AS (
+    SELECT {_field('id')} AS id,
+           arg_max_null({{'source_id': {_field('source_id')}, 'target_id': {_field('target_id')}, 'type': {_field('type')}}}, ("offset", "partition")) AS r
+    FROM objects WHERE {_good('cpg-edges')} GROUP BY 1
+)"""
+
+RESOLVED_EDGES_SQL = f"""
+WITH {_LOGGED}
+SELECT id, r.source_id, r.target_id, r.type FROM logged_edges
+WHERE r.source_id IN (SELECT id FROM node_ids) AND r.target_id IN (SELECT id FROM node_ids)
+"""
+
+DANGLING_EDGES_SQL = f"""
+WITH {_LOGGED},
+flagged AS (
+    SELECT id, r.source_id, r.target_id, r.type,
+           coalesce(r.source_id NOT IN (SELECT id FROM node_ids), true) AS missing_source,
+           coalesce(r.target_id NOT IN (SELECT id FROM node_ids), true) AS missing_target
+    FROM logged_edges
+)
+SELECT * FROM flagged WHERE missing_source OR missing_target
+"""
+
+DUPLICATE_NODE_IDS_SQL = f"""
+WITH {_STORES},
+per_id AS (
+    SELECT {_field('id')} AS id, count(*) AS n FROM objects
+    WHERE topic = 'cpg-nodes' AND is_object AND {_field('id')} IS NOT NULL GROUP BY 1
+)
+SELECT count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_ids, sum(n - 1)::BIGINT AS surplus_rows,
+       (SELECT count(*) FROM (SELECT id FROM nodes GROUP BY id HAVING count(*) > 1))::BIGINT AS stored_duplicates
+FROM per_id
+"""
