@@ -1,0 +1,45 @@
+"""The bucketed as-of join against a brute-force lookup."""
+
+import random
+
+from graphloom.operators.asof import asof_latest_before
+
+
+def brute(left, right):
+    out = {}
+    for lk, lpos, lid in left:
+        best = None
+        for rk, rpos, rid in right:
+            if rk == lk and rpos < lpos and (best is None or rpos > best[0]):
+                best = (rpos, rid)
+        out[lid] = None if best is None else best[1]
+    return out
+
+
+def run(spark, left, right, width):
+    l_df = spark.createDataFrame(left, "k string, pos int, lid string")
+    r_df = spark.createDataFrame(right, "k string, rpos int, rid string")
+    res = asof_latest_before(l_df, r_df, ["k"], "pos", "rpos", ["rid"], bucket_width=width)
+    return {r.lid: (r.match.rid if r.match else None) for r in res.collect()}
+
+
+def test_matches_brute_force(spark):
+    rng = random.Random(7)
+    positions = rng.sample(range(2000), 600)
+    left, right = [], []
+    for i, p in enumerate(positions):
+        key = rng.choice(["hot", "hot", "hot", "a", "b", None])
+        if key is None:
+            key = "c"
+        if rng.random() < 0.3:
+            right.append((key, p, f"r{i}"))
+        else:
+            left.append((key, p, f"l{i}"))
+    for width in (3, 50, 4096):
+        assert run(spark, left, right, width) == brute(left, right)
+
+
+def test_no_match_and_equal_position(spark):
+    left = [("k", 5, "l1"), ("k", 1, "l2"), ("z", 9, "l3")]
+    right = [("k", 5, "same"), ("k", 2, "early")]
+    assert run(spark, left, right, 2) == {"l1": "early", "l2": None, "l3": None}
