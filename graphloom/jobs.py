@@ -39,6 +39,8 @@ from graphloom.streaming import ingest
 log = logging.getLogger(__name__)
 
 RUN_TIME_KEY = "spark.graphloom.runTime"
+# Log files read per micro-batch by the ingest jobs, which bounds the size of one batch.
+MAX_FILES_PER_TRIGGER = 64
 SCHEMA_VERSION_KEY = "spark.graphloom.schemaVersion"
 
 
@@ -315,7 +317,9 @@ def _ingest(spark, tables_dir, stores: tuple[str, ...]) -> dict[str, str]:
     dirs = {}
     for s in stores:
         table, ckpt = scratch_path(spark, f"store-{s}"), scratch_path(spark, f"store-{s}-ckpt")
-        stream = stream_topic_log(spark, _table(tables_dir, "topic_log"), [ingest.STORES[s][0]])
+        stream = stream_topic_log(
+            spark, _table(tables_dir, "topic_log"), [ingest.STORES[s][0]], MAX_FILES_PER_TRIGGER
+        )
         ingest.run_ingest(stream, s, table, ckpt)
         dirs[s] = table
         dirs[f"{s}-ckpt"] = ckpt

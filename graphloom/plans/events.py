@@ -178,13 +178,18 @@ def duplicate_message_counts(raw: DataFrame) -> DataFrame:
     """Per topic: keyed messages, distinct keys, surplus, and exact producer retries.
 
     An exact copy repeats the (key, value, timestamp) of a row with a lower offset
-    in the same topic partition. Grouping on those columns (plus topic and
-    partition) counts copies as rows minus groups, with no window and no
-    all-pairs comparison.
+    in the same topic partition, so copies = rows - groups over those columns. To
+    avoid shuffling every message value, rows are first grouped without the value;
+    only the few (topic, partition, key, timestamp) groups holding more than one
+    row are then re-read with their values and grouped exactly. No window, no
+    pairwise comparison.
     """
     keyed = raw.filter(F.col("key").isNotNull())
+    slot = ["topic", "partition", "key", "timestamp"]
+    crowded = keyed.groupBy(*slot).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(*slot)
     copies = (
-        keyed.groupBy("topic", "partition", "key", "value", "timestamp")
+        keyed.join(crowded, slot, "left_semi")
+        .groupBy(*slot, "value")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("topic")
         .agg(F.sum(F.col("n") - 1).alias("exact_copies"))
@@ -192,10 +197,10 @@ def duplicate_message_counts(raw: DataFrame) -> DataFrame:
     counts = keyed.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("key").alias("distinct_keys")
     )
-    return counts.join(copies, "topic").select(
+    return counts.join(copies, "topic", "left").select(
         "topic", "messages", "distinct_keys",
         (F.col("messages") - F.col("distinct_keys")).alias("surplus"),
-        F.col("exact_copies").cast("bigint").alias("exact_copies"),
+        F.coalesce(F.col("exact_copies"), F.lit(0)).cast("bigint").alias("exact_copies"),
     )
 
 
