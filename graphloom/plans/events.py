@@ -43,11 +43,12 @@ def decode_topic(raw: DataFrame, topic: str) -> DataFrame:
     schema = EVENT_SCHEMAS[topic]
     text = value_text(F.col("value"))
     parsed = raw.filter(F.col("topic") == topic).select(
-        "partition", "offset", "timestamp", "key",
-        json_keys(text).alias("_keys"),
-        F.from_json(text, schema).alias("_e"),
+        "partition", "offset", "timestamp", "key", F.from_json(text, schema).alias("_e"),
     )
-    ok = F.col("_keys").isNotNull() & F.col("_e.id").isNotNull()
+    # One JSON parse per message: the parser yields an id only for the text of an
+    # object (arrays, scalars and broken text give no fields), so a non-null id
+    # also proves the value is a JSON object.
+    ok = F.col("_e.id").isNotNull()
     for field in REQUIRED_FIELDS.get(topic, ()):
         ok = ok & F.col(f"_e.{field}").isNotNull()
     cols = []
@@ -103,15 +104,16 @@ def bad_events(raw: DataFrame) -> DataFrame:
     a missing file_path).
     """
     text = value_text(F.col("value"))
-    keys = json_keys(text)
     req = F.from_json(text, "id string, file_path string")
     has_id = req["id"].isNotNull() & (
         (F.col("topic") != METADATA_TOPIC) | req["file_path"].isNotNull()
     )
+    # The key listing (a second parse) only runs for the few rows without an id.
     reason = (
         F.when(F.col("key").isNull(), "null_key")
-        .when(keys.isNull(), "bad_json")
-        .when(~has_id, "missing_id")
+        .when(has_id, None)
+        .when(json_keys(text).isNull(), "bad_json")
+        .otherwise("missing_id")
     )
     return raw.select(
         "topic", "partition", "offset",
