@@ -243,14 +243,19 @@ def file_version_history(raw: DataFrame) -> DataFrame:
 
 def duplicate_node_ids(raw: DataFrame, node_store: DataFrame) -> DataFrame:
     """Ids repeated in the node topic, surplus node rows, and ids repeated in the store."""
-    nodes = decode_topic(raw, NODES_TOPIC).filter(~F.col("malformed"))
-    per_id = nodes.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    log = per_id.agg(
-        F.count_if(F.col("n") > 1).alias("repeated_ids"),
-        F.sum(F.col("n") - 1).cast("bigint").alias("surplus_rows"),
+    logged = decode_topic(raw, NODES_TOPIC).filter(~F.col("malformed")).groupBy("id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    stored = node_store.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    rows = logged.select(F.lit(True).alias("in_log"), "n").unionByName(
+        stored.select(F.lit(False).alias("in_log"), "n")
+    )
+    log_side, n = F.col("in_log"), F.col("n")
+    return rows.agg(
+        F.count_if(log_side & (n > 1)).alias("repeated_ids"),
+        F.coalesce(F.sum(F.when(log_side, n - 1)), F.lit(0)).cast("bigint").alias("surplus_rows"),
+        F.count_if(~log_side & (n > 1)).alias("stored_duplicates"),
     )
-    stored = node_store.groupBy("id").count().agg(F.count_if(F.col("count") > 1).alias("stored_duplicates"))
-    return log.crossJoin(stored)
 
 
 __all__ = [

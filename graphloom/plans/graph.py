@@ -270,16 +270,19 @@ class Graph:
         return parsed.unionByName(failed)
 
     def run_summary(self) -> DataFrame:
-        """One row: files selected, parsed and failed; nodes and edges emitted."""
+        """One row: files selected, parsed and failed; nodes and edges emitted.
+
+        One aggregation over the syntax rows and the edge rows together.
+        """
         k = F.col("kind")
-        files = self.syntax.agg(
+        rows = self.syntax.select("kind").unionByName(self.edges().select(F.lit("edge").alias("kind")))
+        return rows.agg(
             F.count_if(k.isin("file", "error")).alias("files"),
             F.count_if(k == "file").alias("parsed"),
             F.count_if(k == "error").alias("failed"),
             F.count_if(k == "node").alias("nodes"),
+            F.count_if(k == "edge").alias("edges"),
         )
-        edges = self.edges().agg(F.count(F.lit(1)).alias("edges"))
-        return files.crossJoin(edges)
 
     def validate(self) -> DataFrame:
         """Per file: surplus node and edge rows, dangling edges, and the verdict."""

@@ -173,18 +173,23 @@ def graph_node_view(nodes: DataFrame) -> DataFrame:
 
 
 def graph_store_report(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    t = F.col("type")
-    node_part = nodes.agg(
-        F.count(F.lit(1)).alias("nodes"), F.count_distinct("file_path").alias("files")
+    """One row of store totals, from one aggregation over per-id node counts and edge types."""
+    node_ids = nodes.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    rows = (
+        node_ids.select(F.lit("id").alias("kind"), F.col("n"), F.lit(None).cast("string").alias("value"))
+        .unionByName(nodes.select(F.lit("file").alias("kind"), F.lit(1).cast("bigint").alias("n"), F.col("file_path").alias("value")).distinct())
+        .unionByName(edges.select(F.lit("edge").alias("kind"), F.lit(1).cast("bigint").alias("n"), F.col("type").alias("value")))
     )
-    dup = nodes.groupBy("id").count().agg(F.count_if(F.col("count") > 1).alias("duplicate_node_ids"))
-    edge_part = edges.agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count_if(t == "AST").alias("ast"), F.count_if(t == "CFG").alias("cfg"),
-        F.count_if(t == "DFG").alias("dfg"), F.count_if(t == "CALL").alias("call"),
-    )
-    return node_part.crossJoin(edge_part).crossJoin(dup).select(
-        "nodes", "edges", "ast", "cfg", "dfg", "call", "files", "duplicate_node_ids"
+    k, v = F.col("kind"), F.col("value")
+    return rows.agg(
+        F.sum(F.when(k == "id", F.col("n")).otherwise(0)).cast("bigint").alias("nodes"),
+        F.count_if(k == "edge").alias("edges"),
+        F.count_if((k == "edge") & (v == "AST")).alias("ast"),
+        F.count_if((k == "edge") & (v == "CFG")).alias("cfg"),
+        F.count_if((k == "edge") & (v == "DFG")).alias("dfg"),
+        F.count_if((k == "edge") & (v == "CALL")).alias("call"),
+        F.count_if((k == "file") & v.isNotNull()).alias("files"),
+        F.count_if((k == "id") & (F.col("n") > 1)).alias("duplicate_node_ids"),
     )
 
 
