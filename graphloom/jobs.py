@@ -171,6 +171,13 @@ def call_edges(spark, tables_dir):
     return graph(spark, tables_dir, persist=False, with_code=False).call_edges()
 
 
+def callee_counts(spark, tables_dir):
+    """Most-called names of the corpus: call sites, calling functions and files per name."""
+    from graphloom.plans.graph import callee_counts as count_callees
+
+    return count_callees(graph(spark, tables_dir, persist=False, with_code=False).call_edges())
+
+
 def parse_errors(spark, tables_dir):
     return graph(spark, tables_dir, persist=False, with_code=False).errors().select(
         "id", "file_path", "error_type", "error_message"

@@ -324,3 +324,16 @@ class Graph:
             self.edges().groupBy("type").agg(F.count(F.lit(1)).alias("edges"))
             .orderBy(F.desc("edges"), "type")
         )
+
+
+def callee_counts(call_edges: DataFrame) -> DataFrame:
+    """Per called name: call sites, distinct calling functions and files, most calls first."""
+    return (
+        call_edges.groupBy("callee")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count_distinct("source_id").alias("callers"),
+            F.count_distinct("file_path").alias("files"),
+        )
+        .orderBy(F.desc("calls"), "callee")
+    )

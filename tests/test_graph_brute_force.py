@@ -54,3 +54,24 @@ def test_corpus_files(spark, data_dir):
     if not files:
         pytest.skip("no parseable files")
     compare(spark, files)
+
+
+def test_callee_counts(spark):
+    import ast
+
+    from graphloom.plans.graph import callee_counts
+
+    corpus = spark.createDataFrame([(p, t.encode()) for p, t in PROGRAMS.items()], "relative_path string, content binary")
+    got = {r.callee: (r.calls, r.files) for r in callee_counts(Graph.extract(corpus, files=sorted(PROGRAMS), persist=False).call_edges()).collect()}
+    want: dict[str, list] = {}
+    for path, text in PROGRAMS.items():
+        def walk(node, in_func):
+            if isinstance(node, ast.Call) and in_func:
+                f = node.func
+                name = f.id if isinstance(f, ast.Name) else f.attr if isinstance(f, ast.Attribute) else ""
+                want.setdefault(name, []).append(path)
+            inner = in_func or isinstance(node, (ast.FunctionDef, ast.AsyncFunctionDef))
+            for child in ast.iter_child_nodes(node):
+                walk(child, inner)
+        walk(ast.parse(text), False)
+    assert got == {k: (len(v), len(set(v))) for k, v in want.items()}
