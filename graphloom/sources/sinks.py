@@ -1,8 +1,9 @@
 """Writers and readers for manifests, reports and topic folders.
 
-CSV is written with a header, every field quoted and RFC 4180 quote escaping,
-and read back with a declared schema, so paths holding commas, quotes, leading
-spaces, line breaks or non-ASCII letters survive a round trip unchanged.
+CSV is written with a header and RFC 4180 quoting. A null is written as the
+two characters backslash-N and an empty string as "", so the two stay apart.
+It is read back with a declared schema, so paths holding commas, quotes,
+leading spaces, line breaks or non-ASCII letters survive a round trip unchanged.
 """
 
 from __future__ import annotations
@@ -13,14 +14,12 @@ from pyspark.sql import types as T
 
 CSV_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}

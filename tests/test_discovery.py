@@ -120,4 +120,4 @@ def test_manifest_csv_roundtrip(spark, tmp_path):
     back = sinks.read_manifest(spark, str(tmp_path / "m"))
     assert sorted(back.collect()) == sorted(m.collect())
     header = next((tmp_path / "m").glob("part-*.csv")).read_text().splitlines()[0]
-    assert header == '"relative_path","size_bytes","category","num_lines"'
+    assert header == "relative_path,size_bytes,category,num_lines"
