@@ -28,9 +28,9 @@ from graphloom.functions.sql_text import CORPUS_CTE, uuid5_sql
 from graphloom.functions.text import lf_line_count, splitlines_count
 from graphloom.plans import discovery, events, replay, store
 from graphloom.plans.graph import Graph
-from graphloom.plans.publish import DEFAULT_SCHEMA_VERSION, graph_messages, to_topic_log, write_topic_folder
+from graphloom.plans.publish import DEFAULT_SCHEMA_VERSION, graph_messages, publish_to_folder
 from graphloom.schemas import EDGES_TOPIC, ERRORS_TOPIC, METADATA_TOPIC, NODES_TOPIC
-from graphloom.session import scratch_path
+from graphloom.session import materialize, scratch_path
 from graphloom.sources import sinks
 from graphloom.sources.corpus import normalize_corpus_paths as _normalize, normalized_path, read_corpus
 from graphloom.sources.topics import read_topic_log as _read_log, stream_topic_log
@@ -220,23 +220,28 @@ def dry_run_extraction(spark, tables_dir):
     return g.dry_run()
 
 
+def _published(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(
+        "topic", F.col("key").cast("string").alias("key"), "file_path", F.col("value").cast("string").alias("value")
+    )
+
+
 def publish_graph_events(spark, tables_dir):
     """Extract and publish every selected file to a topic folder; return the messages."""
     g = graph(spark, tables_dir)
-    messages = graph_messages(g, schema_version(spark))
     path = scratch_path(spark, "topics")
-    write_topic_folder(to_topic_log(messages, topic_config(spark, tables_dir), at=run_time(spark)), path)
-    return spark.read.parquet(path).select(
-        "topic", F.col("key").cast("string").alias("key"), "file_path", F.col("value").cast("string").alias("value")
-    )
+    publish_to_folder(graph_messages(g, schema_version(spark)), path, topic_config(spark, tables_dir), run_time(spark))
+    return _published(spark, path)
 
 
 def replay_changed_files(spark, tables_dir):
-    """Messages of a replay of exactly the requested files that exist in the corpus."""
+    """Re-extract and re-publish exactly the requested files that exist in the corpus."""
     c = corpus(spark, tables_dir)
     files = replay.requested_files(replay_requests(spark, tables_dir), c)
     g = Graph.extract(c, files=files, at=run_time(spark))
-    return graph_messages(g, schema_version(spark))
+    path = scratch_path(spark, "topics")
+    publish_to_folder(graph_messages(g, schema_version(spark)), path, topic_config(spark, tables_dir), run_time(spark))
+    return _published(spark, path)
 
 
 # ---- the event log -----------------------------------------------------------------------
@@ -496,7 +501,12 @@ def id_overlap(spark, tables_dir):
 
 
 def export_reports(spark, tables_dir):
-    """Write three reports as CSV and JSON lines; one row per (report, format) written."""
+    """Write three reports as CSV and JSON lines and read each copy back to check it.
+
+    Each report is computed once (written to the work folder), then exported in
+    both formats; rows is the row count read back, which must equal the
+    report's own row count.
+    """
     folder = scratch_path(spark, "reports")
     reports = {
         "category_summary": category_summary(spark, tables_dir),
@@ -505,11 +515,16 @@ def export_reports(spark, tables_dir):
     }
     rows = []
     for name, df in reports.items():
-        rows.extend((r, f, n) for r, f, n, _ in sinks.export_report(df, folder, name))
+        table = materialize(df, f"report-{name}")
+        for report, fmt, written, path in sinks.export_report(table, folder, name):
+            back = sinks.read_csv(spark, path, table.schema) if fmt == "csv" else sinks.read_json(spark, path, table.schema)
+            missing = table.exceptAll(back).count() + back.exceptAll(table).count()
+            if missing:
+                raise RuntimeError(f"{report} as {fmt} did not read back unchanged ({missing} rows differ)")
+            rows.append((report, fmt, written))
     return spark.createDataFrame(rows, "report string, format string, rows bigint")
 
 
-
 # ---- reference SQL (DuckDB) of the queries defined in this module ----------------------
 FILE_STABLE_IDS_SQL = f"""
 WITH paths AS (SELECT replace(relative_path, '\\', '/') AS file_path FROM source_files)
