@@ -95,3 +95,20 @@ def test_bad_records_do_not_stop_the_stream(spark, tmp_path):
     q.awaitTermination()
     got = sorted((r.topic, r.reason) for r in ingest.read_dead_letters(spark, out).collect())
     assert got == [("cpg-metadata", "missing_id"), ("cpg-nodes", "bad_json")]
+
+
+def test_compaction_keeps_the_table(spark, tmp_path):
+    folder, table, ckpt = str(tmp_path / "log"), str(tmp_path / "nodes"), str(tmp_path / "ckpt")
+    append_file(spark, folder, [("cpg-nodes", 0, 0, "n1", node(1)), ("cpg-nodes", 0, 1, "n2", node(2))])
+    append_file(spark, folder, [("cpg-nodes", 0, 2, "n1", node(1, "z"))])
+    ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-nodes"], 1), "nodes", table, ckpt)
+    before = sorted(ingest.read_store(spark, "nodes", table).collect())
+    assert ingest.compact_store(spark, "nodes", table) == 1
+    assert sorted(ingest.read_store(spark, "nodes", table).collect()) == before
+    # Batches after the snapshot are merged on read, and a second compaction covers them.
+    append_file(spark, folder, [("cpg-nodes", 0, 3, "n2", node(2, "w"))])
+    ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-nodes"], 1), "nodes", table, ckpt)
+    want = {"n1": "z", "n2": "w"}
+    assert {r.id: r.code for r in ingest.read_store(spark, "nodes", table).collect()} == want
+    assert ingest.compact_store(spark, "nodes", table) == 2
+    assert {r.id: r.code for r in ingest.read_store(spark, "nodes", table).collect()} == want
