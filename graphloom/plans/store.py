@@ -247,7 +247,7 @@ def latest_file_state(metadata: DataFrame, files: DataFrame) -> DataFrame:
 
 
 # ---- reference SQL (DuckDB, over the tables topic_log and replay_requests) -------------
-_STORES = f"""{_LOG},
+STORES_SQL = f"""{_LOG},
 node_rows AS (
     SELECT {_field('id')} AS id, {_field('type')} AS type, {_field('label')} AS label,
            {_field('file_path')} AS file_path, {_field('ast_path')} AS ast_path,
@@ -290,35 +290,35 @@ metadata AS (
 )"""
 
 NODES_PER_FILE_SQL = f"""
-WITH {_STORES}
+WITH {STORES_SQL}
 SELECT file_path, count(*)::BIGINT AS nodes FROM nodes GROUP BY file_path ORDER BY nodes DESC, file_path
 """
 
 EDGE_TYPE_COUNTS_SQL = f"""
-WITH {_STORES}
+WITH {STORES_SQL}
 SELECT type, count(*)::BIGINT AS edges FROM edges GROUP BY type ORDER BY edges DESC, type
 """
 
 TOP_NODE_TYPES_SQL = f"""
-WITH {_STORES},
+WITH {STORES_SQL},
 counts AS (SELECT type, count(*)::BIGINT AS nodes FROM nodes GROUP BY type)
 SELECT (row_number() OVER (ORDER BY nodes DESC, type))::INTEGER AS rank, type, nodes
 FROM counts ORDER BY nodes DESC, type LIMIT 10
 """
 
 METADATA_COUNT_SQL = f"""
-WITH {_STORES}
+WITH {STORES_SQL}
 SELECT count(*)::BIGINT AS documents FROM metadata
 """
 
 GRAPH_NODE_VIEW_SQL = f"""
-WITH {_STORES}
+WITH {STORES_SQL}
 SELECT id, type, label, file_path, start_line, start_column, end_line, end_column, code, schema_version, event_time
 FROM nodes
 """
 
 GRAPH_STORE_REPORT_SQL = f"""
-WITH {_STORES}
+WITH {STORES_SQL}
 SELECT (SELECT count(*) FROM nodes)::BIGINT AS nodes,
        (SELECT count(*) FROM edges)::BIGINT AS edges,
        (SELECT count(*) FROM edges WHERE type = 'AST')::BIGINT AS ast,
@@ -330,7 +330,7 @@ SELECT (SELECT count(*) FROM nodes)::BIGINT AS nodes,
 """
 
 FILE_GRAPH_STATE_SQL = f"""
-WITH {_STORES},
+WITH {STORES_SQL},
 wanted AS (SELECT DISTINCT file_path FROM replay_requests)
 SELECT w.file_path,
        (SELECT count(*) FROM nodes n WHERE n.file_path = w.file_path)::BIGINT AS nodes,
@@ -339,7 +339,7 @@ FROM wanted w
 """
 
 LATEST_FILE_STATE_SQL = f"""
-WITH {_STORES},
+WITH {STORES_SQL},
 wanted AS (SELECT DISTINCT file_path FROM replay_requests)
 SELECT w.file_path, count(m.file_path)::BIGINT AS documents, any_value(m.sha256) AS sha256,
        any_value(m.processed_at) AS processed_at
@@ -347,7 +347,7 @@ FROM wanted w LEFT JOIN metadata m USING (file_path) GROUP BY w.file_path
 """
 
 STALE_NODES_SQL = f"""
-WITH {_STORES}
+WITH {STORES_SQL}
 SELECT n.id, n.file_path, n.ast_path, n.event_time, m.event_time AS latest_run
 FROM nodes n JOIN metadata m USING (file_path)
 WHERE m.event_time IS NOT NULL AND (n.event_time IS NULL OR n.event_time < m.event_time)
@@ -379,7 +379,7 @@ SELECT * FROM flagged WHERE missing_source OR missing_target
 """
 
 DUPLICATE_NODE_IDS_SQL = f"""
-WITH {_STORES},
+WITH {STORES_SQL},
 per_id AS (
     SELECT {_field('id')} AS id, count(*) AS n FROM objects
     WHERE topic = 'cpg-nodes' AND is_object AND {_field('id')} IS NOT NULL GROUP BY 1
@@ -388,3 +388,18 @@ SELECT count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_ids, sum(n - 1)::BIGINT
        (SELECT count(*) FROM (SELECT id FROM nodes GROUP BY id HAVING count(*) > 1))::BIGINT AS stored_duplicates
 FROM per_id
 """
+
+PENDING_EDGES_AT_NOW_SQL = f"""
+WITH {_LOG},
+before AS (SELECT * FROM objects WHERE "timestamp" < current_timestamp),
+node_ids AS (SELECT DISTINCT {_field('id')} AS id FROM before WHERE topic = 'cpg-nodes' AND is_object AND {_field('id')} IS NOT NULL),
+received AS (
+    SELECT {_field('id')} AS id,
+           arg_max_null({{'source_id': {_field('source_id')}, 'target_id': {_field('target_id')}, 'type': {_field('type')}}}, ("offset", "partition")) AS r,
+           min("timestamp") AS first_seen
+    FROM before WHERE {_good('cpg-edges')} GROUP BY 1
+)
+SELECT id, r.source_id, r.target_id, r.type, first_seen FROM received
+WHERE coalesce(r.source_id NOT IN (SELECT id FROM node_ids), true)
+   OR coalesce(r.target_id NOT IN (SELECT id FROM node_ids), true)
+"""
