@@ -8,7 +8,7 @@ all its event columns are then null, and it never reaches a store.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.functions.sql_text import LOG_CTE as _LOG
@@ -263,7 +263,7 @@ __all__ = [
     "decode_topic", "decoded_columns", "good_events", "read_log_text", "contract_violations",
     "bad_events", "topic_offsets", "verify_topics", "first_message_per_topic",
     "duplicate_message_counts", "latest_by_arrival", "error_type_counts",
-    "file_version_history", "duplicate_node_ids",
+    "file_version_history", "duplicate_node_ids", "first_rows",
 ]
 
 
@@ -386,3 +386,14 @@ SELECT "partition", "offset",
        NOT ok AS malformed
 FROM rows
 """
+
+
+def first_rows(df: DataFrame, by: list[str], order: list[str], n: int = 1) -> DataFrame:
+    """The first ``n`` rows of each group in ``order`` (ties broken by the order columns given).
+
+    ``row_number() <= n`` is planned with a per-group limit below the shuffle
+    (WindowGroupLimit), so only ``n`` rows per group and task cross the network,
+    however large a group is.
+    """
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n).drop("_rank")
