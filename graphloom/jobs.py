@@ -38,6 +38,12 @@ from graphloom.streaming import ingest
 
 log = logging.getLogger(__name__)
 
+
+def _report(line: str) -> None:
+    """Show a short run report on the console and in the log."""
+    print(line)
+    log.info(line)
+
 RUN_TIME_KEY = "spark.graphloom.runTime"
 # Log files read per micro-batch by the ingest jobs, which bounds the size of one batch.
 MAX_FILES_PER_TRIGGER = 64
@@ -99,7 +105,7 @@ def discover_corpus(spark, tables_dir):
     sinks.write_manifest(m, path)
     written = sinks.read_manifest(spark, path)
     for row in discovery.category_counts(written).collect():
-        log.info("category %s: %d files", row["category"], row["files"])
+        _report(f"category {row['category']}: {row['files']} files")
     return written
 
 
@@ -213,9 +219,9 @@ def dry_run_extraction(spark, tables_dir):
     """Parse every selected file without publishing; log the run totals."""
     g = graph(spark, tables_dir, with_code=False)
     totals = g.run_summary().first()
-    log.info(
-        "dry run: %d files, %d parsed, %d failed, %d nodes, %d edges",
-        totals["files"], totals["parsed"], totals["failed"], totals["nodes"], totals["edges"],
+    _report(
+        f"dry run: {totals['files']} files, {totals['parsed']} parsed, {totals['failed']} failed, "
+        f"{totals['nodes']} nodes, {totals['edges']} edges"
     )
     return g.dry_run()
 
@@ -304,7 +310,7 @@ def verify_topics(spark, tables_dir):
         events.topic_offsets(raw, topic_config(spark, tables_dir)), scratch_path(spark, "offsets"), ["topic"]
     )
     for row in events.first_message_per_topic(raw).collect():
-        log.info("first message of %s: %s", row["topic"], (row["value_text"] or "")[:200])
+        _report(f"first message of {row['topic']}: {(row['value_text'] or '')[:200]}")
     return report
 
 
