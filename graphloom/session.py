@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 WAREHOUSE_DIR_KEY = "spark.sql.warehouse.dir"
 SHIPPED_KEY = "spark.graphloom.shipped"
+SHIP_KEY = "spark.graphloom.shipPackage"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -52,21 +53,34 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
     Python UDFs and ``mapInArrow`` functions are unpickled on the workers, which
-    must import ``graphloom``. When the package runs from a source folder it is
-    zipped and added with ``addPyFile``, which copies it to every executor.
-    Installed or already shipped packages are left alone.
+    must import ``graphloom``. On a local master (workers on this machine) the
+    package is zipped into the work folder and added with ``addPyFile``. On a
+    cluster the package is expected to be installed on the executors or passed
+    with ``--py-files``; set ``spark.graphloom.shipPackage=true`` to ship it from
+    the driver anyway.
     """
     if spark.conf.get(SHIPPED_KEY, None):
         return
+    master = spark.sparkContext.master or ""
+    wanted = spark.conf.get(SHIP_KEY, "auto")
+    if wanted == "false" or (wanted == "auto" and not master.startswith("local")):
+        spark.conf.set(SHIPPED_KEY, "true")
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    if os.path.isdir(package_dir):
-        parent = os.path.dirname(package_dir)
-        archive = os.path.join(tempfile.mkdtemp(prefix="graphloom-"), "graphloom.zip")
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-            for folder, _, names in os.walk(package_dir):
-                for name in names:
-                    if name.endswith((".py", ".sql")):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, parent))
-        spark.sparkContext.addPyFile(archive)
+    parent = os.path.dirname(package_dir)
+    root = work_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root or ":" in local_root.split("/")[0]:
+        folder = tempfile.mkdtemp(prefix="graphloom-")
+    else:
+        folder = os.path.join(local_root, "graphloom-package", uuid.uuid4().hex)
+        os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "graphloom.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for current, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(current, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
     spark.conf.set(SHIPPED_KEY, "true")
