@@ -332,15 +332,12 @@ def file_version_history(spark, tables_dir):
 
 # ---- streaming ingest --------------------------------------------------------------------
 def _ingest(spark, tables_dir, stores: tuple[str, ...]) -> dict[str, str]:
-    dirs = {}
-    for s in stores:
-        table, ckpt = scratch_path(spark, f"store-{s}"), scratch_path(spark, f"store-{s}-ckpt")
-        stream = stream_topic_log(
-            spark, _table(tables_dir, "topic_log"), [ingest.STORES[s][0]], MAX_FILES_PER_TRIGGER
-        )
-        ingest.run_ingest(stream, s, table, ckpt)
-        dirs[s] = table
-        dirs[f"{s}-ckpt"] = ckpt
+    """Run one bounded stream over the log that feeds all the given stores."""
+    dirs = {s: scratch_path(spark, f"store-{s}") for s in stores}
+    ckpt = scratch_path(spark, "store-ckpt")
+    topics = [ingest.STORES[s][0] for s in stores]
+    stream = stream_topic_log(spark, _table(tables_dir, "topic_log"), topics, MAX_FILES_PER_TRIGGER)
+    ingest.run_ingest(stream, dirs, None, ckpt)
     return dirs
 
 

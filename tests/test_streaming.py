@@ -112,3 +112,17 @@ def test_compaction_keeps_the_table(spark, tmp_path):
     assert {r.id: r.code for r in ingest.read_store(spark, "nodes", table).collect()} == want
     assert ingest.compact_store(spark, "nodes", table) == 2
     assert {r.id: r.code for r in ingest.read_store(spark, "nodes", table).collect()} == want
+
+
+def test_one_stream_feeds_nodes_and_edges(spark, tmp_path):
+    folder = str(tmp_path / "log")
+    dirs = {"nodes": str(tmp_path / "nodes"), "edges": str(tmp_path / "edges")}
+    append_file(spark, folder, [
+        ("cpg-edges", 0, 0, "e1", edge(1, 1, 2)), ("cpg-nodes", 0, 0, "n1", node(1)),
+        ("cpg-nodes", 0, 1, "n2", node(2)), ("cpg-edges", 0, 1, "e2", edge(2, 2, 9)),
+    ])
+    stream = stream_topic_log(spark, folder, ["cpg-nodes", "cpg-edges"])
+    ingest.run_ingest(stream, dirs, None, str(tmp_path / "ckpt"))
+    assert sorted(r.id for r in ingest.read_store(spark, "nodes", dirs["nodes"]).collect()) == ["n1", "n2"]
+    edges = ingest.read_store(spark, "edges", dirs["edges"], nodes_dir=dirs["nodes"]).collect()
+    assert [r.id for r in edges] == ["e1"]
