@@ -36,7 +36,8 @@ def decode_text(content: Column) -> Column:
     raw = F.when(content.isNull(), F.lit(None).cast("string")).when(
         is_valid, content.cast("string")
     ).otherwise(_decode_dropping_invalid(F.when(~is_valid, content)))
-    return F.regexp_replace(raw, "\r\n?", "\n")
+    crlf = F.replace(raw, F.lit("\r\n"), F.lit("\n"))
+    return F.replace(crlf, F.lit("\r"), F.lit("\n"))
 
 
 def text_or_null(binary: Column) -> Column:
@@ -51,7 +52,7 @@ def lenient_text(binary: Column) -> Column:
 
 def lf_line_count(text: Column) -> Column:
     """LF count plus one for a non-empty last line without LF; -1 for unreadable (null) text."""
-    lfs = F.length(text) - F.length(F.regexp_replace(text, "\n", ""))
+    lfs = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
     tail = F.when((F.length(text) > 0) & ~text.endswith("\n"), 1).otherwise(0)
     return F.coalesce((lfs + tail).cast("int"), F.lit(-1))
 
