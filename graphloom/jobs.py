@@ -57,34 +57,42 @@ def _table(tables_dir: str, name: str) -> str:
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The packed corpus table of a tables folder."""
     return read_corpus(spark, _table(tables_dir, "source_files"))
 
 
 def topic_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log of a tables folder, in Kafka source columns."""
     return _read_log(spark, _table(tables_dir, "topic_log"))
 
 
 def replay_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The replay requests of a tables folder."""
     return spark.read.parquet(_table(tables_dir, "replay_requests"))
 
 
 def topic_config(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic settings of a tables folder."""
     return spark.read.parquet(_table(tables_dir, "topic_config"))
 
 
 def run_time(spark: SparkSession) -> str | None:
+    """The run time T set for this session, or None for the query start time."""
     return spark.conf.get(RUN_TIME_KEY, None)
 
 
 def schema_version(spark: SparkSession) -> str:
+    """The envelope schema version set for this session."""
     return spark.conf.get(SCHEMA_VERSION_KEY, DEFAULT_SCHEMA_VERSION)
 
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four-column manifest of the corpus."""
     return discovery.build_manifest(corpus(spark, tables_dir))
 
 
 def graph(spark: SparkSession, tables_dir: str, persist: bool = True, with_code: bool = True, files=None) -> Graph:
+    """The extracted graph of the selected files (syntax table written once unless persist=False)."""
     return Graph.extract(corpus(spark, tables_dir), files=files, with_code=with_code, at=run_time(spark), persist=persist)
 
 
@@ -123,14 +131,17 @@ def select_source_files(spark, tables_dir):
 
 
 def category_counts(spark, tables_dir):
+    """Files per category, all four listed, plus a total."""
     return discovery.category_counts(manifest(spark, tables_dir))
 
 
 def category_summary(spark, tables_dir):
+    """Files, bytes, lines and mean lines per category, most files first."""
     return discovery.category_summary(manifest(spark, tables_dir))
 
 
 def exclusion_summary(spark, tables_dir):
+    """One row: files excluded from extraction by reason, and those that remain."""
     return discovery.exclusion_summary(manifest(spark, tables_dir))
 
 
@@ -159,22 +170,27 @@ def extract_syntax_nodes(spark, tables_dir):
 
 
 def ast_edges(spark, tables_dir):
+    """Parent-to-child syntax edges of every extracted file."""
     return graph(spark, tables_dir, persist=False, with_code=False).ast_edges()
 
 
 def cfg_edges(spark, tables_dir):
+    """Traversal-order flow edges between consecutive statement and expression nodes."""
     return graph(spark, tables_dir, persist=False, with_code=False).cfg_edges()
 
 
 def variable_definitions(spark, tables_dir):
+    """Names bound by Assign and AnnAssign statements, with the defining statement."""
     return graph(spark, tables_dir, persist=False, with_code=False).variable_definitions()
 
 
 def dfg_edges(spark, tables_dir):
+    """Edges from the latest earlier definition of a name to each read of it in the file."""
     return graph(spark, tables_dir, persist=False, with_code=False).dfg_edges()
 
 
 def call_edges(spark, tables_dir):
+    """Edges from the innermost enclosing function to each call inside it."""
     return graph(spark, tables_dir, persist=False, with_code=False).call_edges()
 
 
@@ -184,12 +200,14 @@ def callee_counts(spark, tables_dir):
 
 
 def parse_errors(spark, tables_dir):
+    """One error record per selected file that cannot be read or parsed."""
     return graph(spark, tables_dir, persist=False, with_code=False).errors().select(
         "id", "file_path", "error_type", "error_message"
     )
 
 
 def file_metadata_events(spark, tables_dir):
+    """One metadata record per extracted file: id, size, hash, lines, status, run time."""
     return graph(spark, tables_dir, persist=False, with_code=False).metadata()
 
 
@@ -202,6 +220,7 @@ def file_parse_stats(spark, tables_dir):
 
 
 def run_summary(spark, tables_dir):
+    """One row: files selected, parsed and failed; nodes and edges emitted."""
     return graph(spark, tables_dir, with_code=False).run_summary()
 
 
@@ -211,6 +230,7 @@ def corpus_edge_kinds(spark, tables_dir):
 
 
 def validate_graph(spark, tables_dir):
+    """Per extracted file: surplus node and edge rows, dangling edges, and a verdict."""
     return graph(spark, tables_dir, with_code=False).validate()
 
 
@@ -251,6 +271,7 @@ def replay_changed_files(spark, tables_dir):
 
 # ---- the event log -----------------------------------------------------------------------
 def read_topic_log(spark, tables_dir):
+    """Every log row with key and value as text."""
     return events.read_log_text(topic_log(spark, tables_dir))
 
 
@@ -259,18 +280,22 @@ def _decode(spark, tables_dir, topic):
 
 
 def decode_node_events(spark, tables_dir):
+    """Typed node events, one per message, malformed ones flagged."""
     return _decode(spark, tables_dir, NODES_TOPIC)
 
 
 def decode_edge_events(spark, tables_dir):
+    """Typed edge events, one per message, malformed ones flagged."""
     return _decode(spark, tables_dir, EDGES_TOPIC)
 
 
 def decode_metadata_events(spark, tables_dir):
+    """Typed metadata events with 64-bit sizes, malformed ones flagged."""
     return _decode(spark, tables_dir, METADATA_TOPIC)
 
 
 def decode_error_events(spark, tables_dir):
+    """Typed error events, one per message."""
     return _decode(spark, tables_dir, ERRORS_TOPIC)
 
 
@@ -285,6 +310,7 @@ def decode_event_stream(spark, tables_dir):
 
 
 def event_contract_violations(spark, tables_dir):
+    """Every JSON-object message missing schema_version or event_time."""
     return events.contract_violations(topic_log(spark, tables_dir))
 
 
@@ -298,6 +324,7 @@ def quarantine_bad_events(spark, tables_dir):
 
 
 def topic_offsets(spark, tables_dir):
+    """Per configured topic: summed first and end offsets and their span."""
     return events.topic_offsets(topic_log(spark, tables_dir), topic_config(spark, tables_dir))
 
 
@@ -314,18 +341,22 @@ def verify_topics(spark, tables_dir):
 
 
 def first_message_per_topic(spark, tables_dir):
+    """The first message of each topic."""
     return events.first_message_per_topic(topic_log(spark, tables_dir))
 
 
 def duplicate_message_counts(spark, tables_dir):
+    """Per topic: messages, distinct keys, surplus and exact producer retries."""
     return events.duplicate_message_counts(topic_log(spark, tables_dir))
 
 
 def error_type_counts(spark, tables_dir):
+    """Failed files per error type, each file at its latest error."""
     return events.error_type_counts(topic_log(spark, tables_dir))
 
 
 def file_version_history(spark, tables_dir):
+    """Per file: metadata publications, distinct hashes, first and last processing time."""
     return events.file_version_history(topic_log(spark, tables_dir))
 
 
@@ -341,16 +372,19 @@ def _ingest(spark, tables_dir, stores: tuple[str, ...]) -> dict[str, str]:
 
 
 def ingest_graph_nodes(spark, tables_dir):
+    """Stream the node topic into the node store and return its table."""
     dirs = _ingest(spark, tables_dir, ("nodes",))
     return ingest.read_store(spark, "nodes", dirs["nodes"])
 
 
 def ingest_graph_edges(spark, tables_dir):
+    """Stream nodes and edges into their stores and return the resolved edge table."""
     dirs = _ingest(spark, tables_dir, ("nodes", "edges"))
     return ingest.read_store(spark, "edges", dirs["edges"], nodes_dir=dirs["nodes"])
 
 
 def ingest_metadata(spark, tables_dir):
+    """Stream the metadata topic into the metadata store and return its table."""
     dirs = _ingest(spark, tables_dir, ("metadata",))
     return ingest.read_store(spark, "metadata", dirs["metadata"])
 
@@ -385,42 +419,51 @@ def _metadata(spark, tables_dir):
 
 
 def edge_type_counts(spark, tables_dir):
+    """Stored edges per kind, most first."""
     return store.edge_type_counts(_edges(spark, tables_dir))
 
 
 def nodes_per_file(spark, tables_dir):
+    """Stored nodes per file, most first."""
     return store.nodes_per_file(_nodes(spark, tables_dir))
 
 
 def top_node_types(spark, tables_dir):
+    """The ten most frequent stored node types."""
     return store.top_node_types(_nodes(spark, tables_dir), 10)
 
 
 def metadata_count(spark, tables_dir):
+    """Number of stored file metadata documents."""
     return store.metadata_count(_metadata(spark, tables_dir))
 
 
 def graph_node_view(spark, tables_dir):
+    """The node store without syntax path and properties."""
     return store.graph_node_view(_nodes(spark, tables_dir))
 
 
 def graph_store_report(spark, tables_dir):
+    """One row of store totals: nodes, edges, edges per kind, files, repeated ids."""
     raw = topic_log(spark, tables_dir)
     nodes = store.node_store(raw)
     return store.graph_store_report(nodes, store.edge_store(raw, nodes))
 
 
 def duplicate_node_ids(spark, tables_dir):
+    """Node ids repeated in the log, surplus node messages, and ids repeated in the store."""
     raw = topic_log(spark, tables_dir)
     return events.duplicate_node_ids(raw, store.node_store(raw))
 
 
 def stale_nodes(spark, tables_dir):
+    """Stored nodes older than their file's latest publication."""
     raw = topic_log(spark, tables_dir)
     return store.stale_nodes(store.node_store(raw), store.metadata_store(raw))
 
 
 def replace_by_file_nodes(spark, tables_dir):
+    """The node store keeping only each file's latest publication."""
     raw = topic_log(spark, tables_dir)
     nodes = store.node_store(raw)
     kept, _ = store.replace_by_file(nodes, store.edge_store(raw, nodes), store.metadata_store(raw))
@@ -428,20 +471,24 @@ def replace_by_file_nodes(spark, tables_dir):
 
 
 def file_graph_state(spark, tables_dir):
+    """Per requested file: stored nodes and the edges leaving them."""
     raw = topic_log(spark, tables_dir)
     nodes = store.node_store(raw)
     return store.file_graph_state(nodes, store.edge_store(raw, nodes), replay_requests(spark, tables_dir))
 
 
 def latest_file_state(spark, tables_dir):
+    """Per requested file: stored metadata documents, newest hash and time."""
     return store.latest_file_state(_metadata(spark, tables_dir), replay_requests(spark, tables_dir))
 
 
 def resolved_edges(spark, tables_dir):
+    """The latest version of each logged edge whose endpoints both exist."""
     return store.resolved_edges(topic_log(spark, tables_dir))
 
 
 def dangling_edges(spark, tables_dir):
+    """Logged edges with a missing endpoint, and which one."""
     return store.dangling_edges(topic_log(spark, tables_dir))
 
 
@@ -456,14 +503,17 @@ def pending_edges(spark, tables_dir):
 
 
 def changed_files(spark, tables_dir):
+    """Selected files that are new or whose hash differs from the stored one."""
     return replay.changed_files(corpus(spark, tables_dir), _metadata(spark, tables_dir))
 
 
 def replay_audit(spark, tables_dir):
+    """Per replayed file: store state before its first request and now, with verdicts."""
     return replay.replay_audit(topic_log(spark, tables_dir), replay_requests(spark, tables_dir))
 
 
 def replay_deltas(spark, tables_dir):
+    """Per twice-replayed file: changes made by the second replay (all zero when idempotent)."""
     return replay.replay_deltas(topic_log(spark, tables_dir), replay_requests(spark, tables_dir))
 
 
