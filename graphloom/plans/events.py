@@ -397,3 +397,25 @@ def first_rows(df: DataFrame, by: list[str], order: list[str], n: int = 1) -> Da
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n).drop("_rank")
+
+DECODE_NODE_EVENTS_SQL = f"""
+WITH {_LOG},
+rows AS (SELECT *, is_object AND {_field('id')} IS NOT NULL AS ok FROM objects WHERE topic = 'cpg-nodes')
+SELECT "partition", "offset",
+       CASE WHEN ok THEN {_field('id')} END AS id,
+       CASE WHEN ok THEN {_field('type')} END AS type,
+       CASE WHEN ok THEN {_field('label')} END AS label,
+       CASE WHEN ok THEN {_field('file_path')} END AS file_path,
+       CASE WHEN ok THEN {_field('ast_path')} END AS ast_path,
+       CASE WHEN ok THEN {_int('start_line')} END AS start_line,
+       CASE WHEN ok THEN {_int('start_column')} END AS start_column,
+       CASE WHEN ok THEN {_int('end_line')} END AS end_line,
+       CASE WHEN ok THEN {_int('end_column')} END AS end_column,
+       CASE WHEN ok THEN {_field('code')} END AS code,
+       CASE WHEN ok AND json_type(js, '$.properties') = 'OBJECT'
+            THEN json_transform(json_extract(js, '$.properties'), '"MAP(VARCHAR, VARCHAR)"') END AS properties,
+       CASE WHEN ok THEN {_field('schema_version')} END AS schema_version,
+       CASE WHEN ok THEN {_time('event_time')} END AS event_time,
+       NOT ok AS malformed
+FROM rows
+"""

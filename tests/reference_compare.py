@@ -32,6 +32,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if hasattr(v, "tolist"):
