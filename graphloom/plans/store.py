@@ -253,6 +253,8 @@ node_rows AS (
            {_field('file_path')} AS file_path, {_field('ast_path')} AS ast_path,
            {_int('start_line')} AS start_line, {_int('start_column')} AS start_column,
            {_int('end_line')} AS end_line, {_int('end_column')} AS end_column, {_field('code')} AS code,
+           CASE WHEN json_type(js, '$.properties') = 'OBJECT'
+                THEN json_transform(json_extract(js, '$.properties'), '"MAP(VARCHAR, VARCHAR)"') END AS properties,
            {_field('schema_version')} AS schema_version, {_time('event_time')} AS event_time,
            "offset", "partition"
     FROM objects WHERE {_good('cpg-nodes')}
@@ -403,3 +405,21 @@ SELECT id, r.source_id, r.target_id, r.type, first_seen FROM received
 WHERE coalesce(r.source_id NOT IN (SELECT id FROM node_ids), true)
    OR coalesce(r.target_id NOT IN (SELECT id FROM node_ids), true)
 """
+
+INGEST_GRAPH_NODES_SQL = f"""
+WITH {STORES_SQL}
+SELECT id, type, label, file_path, ast_path, start_line, start_column, end_line, end_column, code,
+       properties, schema_version, event_time
+FROM nodes
+"""
+
+INGEST_GRAPH_EDGES_SQL = f"""
+WITH {STORES_SQL}
+SELECT id, source_id, target_id, type, callee, schema_version, event_time FROM edges
+"""
+
+INGEST_METADATA_SQL = f"""
+WITH {STORES_SQL}
+SELECT file_path, id, size_bytes, sha256, num_lines, processed_at, status, schema_version, event_time
+FROM metadata
+"""
