@@ -18,12 +18,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm.byte_columns import flat_bytes, row_slices
+from graphloom.llm.byte_columns import flat_bytes, small_batches
 from graphloom.session import ship_package
 
 #: Contractions, letters, digits, other signs (each with a space before it), white space.
@@ -231,13 +230,3 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
             yield part.append_column("decoded", texts)
 
     return encoded.mapInArrow(scan, encoded.withColumn("decoded", F.lit(b"")).schema)
-
-
-def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``column`` holds a few MB at most, longer values alone."""
-    for batch in batches:
-        values = batch.column(column)
-        sizes = pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False)
-        offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        for a, b in row_slices(offsets):
-            yield batch.slice(a, b - a)

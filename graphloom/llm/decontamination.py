@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphloom.llm.byte_columns import WORD_BYTES, flat_bytes, row_slices, word_bounds
+from graphloom.llm.byte_columns import WORD_BYTES, flat_bytes, merged, row_slices, word_bounds
 from graphloom.llm.range_hash import FOLDED_VALUES, RangeHash
 from graphloom.session import ship_package
 
@@ -127,17 +127,6 @@ def _found(data: np.ndarray, offsets: np.ndarray, sets: list) -> list[dict]:
     return rows
 
 
-def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ranges [start, stop) joined where they touch or overlap, in order."""
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted(ranges):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(stop, out[-1][1]))
-        else:
-            out.append((start, stop))
-    return out
-
-
 def hit_words() -> F.Column:
     """How many words the ranges in ``passages`` hold."""
     return F.aggregate("passages.hits", F.lit(0).cast("long"), lambda n, hit: n + hit["stop"] - hit["start"])

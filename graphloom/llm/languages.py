@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphloom.llm.byte_pairs import small_batches
+from graphloom.llm.byte_columns import small_batches
 from graphloom.session import ship_package
 
 UNKNOWN = "und"

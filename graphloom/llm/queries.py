@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import byte_pairs, decontamination, languages, quality, simhash
+from graphloom.llm import byte_pairs, decontamination, languages, passages, quality, simhash
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its bytes, those removed as part of a repeated 400-byte string, and the digest of the rest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = passages.remove_repeated(docs, 400)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("passages.kept")).alias("n_removed"),
+        F.size("passages.removed").cast("long").alias("n_spans"),
+        F.sha2("passages.kept", 256).alias("kept_sha256"),
+    )
