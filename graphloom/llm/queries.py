@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import byte_pairs, decontamination, languages, passages, quality, simhash
+from graphloom.llm import archives, byte_pairs, class_model, decontamination, languages, licenses, passages, quality, simhash, vectors
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,44 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("passages.removed").cast("long").alias("n_spans"),
         F.sha2("passages.kept", 256).alias("kept_sha256"),
     )
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of nine folds of ten."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = class_model.fit_classes(docs.filter(fold(10) != 0))
+    return class_model.score_texts(docs, model).select(
+        "doc_id",
+        (fold(10) == 0).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: where license phrases stand, and the labels of phrases and notices."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.get("places", F.lit(0)).alias("first_word"),
+        F.try_element_at("places", F.lit(-1)).alias("last_word"),
+        F.array_join("exact_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it is read back from the archives: size and digest of its payload, and how it is kept."""
+    packages = archives.write_pages(read_table(spark, tables_dir, "pages"), 1000)
+    return archives.read_pages(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its number of links at a cosine of 0.9, its group, and whether it is the one kept."""
+    groups = vectors.near_duplicate_groups(read_table(spark, tables_dir, "embeddings"), 0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
