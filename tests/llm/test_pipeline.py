@@ -15,10 +15,10 @@ def test_each_stage_takes_effect(spark, tables):
     pick = random.Random(1)
     words = lambda n: " ".join("".join(pick.choices("aeioulmnrst", k=pick.randrange(2, 9))) for _ in range(n))
     passage, question = words(120), words(30)
-    good = [(i, words(200) + ".", "en", "web", 0) for i in range(60)]
+    good = [(i, "\n".join(words(pick.randrange(20, 150)) for _ in range(1 + i % 4)), "en", "web", 0) for i in range(60)]
     bad = [(100 + i, "!! ".join(["BUY"] * 200), "en", "web", 0) for i in range(60)]
     special = [
-        (200, good[0][1] + " end", "en", "web", 0),  # a near copy
+        (200, good[3][1] + " end", "en", "web", 0),  # a near copy
         (201, words(60) + "\n" + passage + "\n" + words(60), "en", "web", 0),
         (202, words(60) + "\n" + passage + "\n" + words(60), "en", "web", 0),
         (203, words(60) + " " + question, "en", "web", 0),
@@ -38,7 +38,7 @@ def test_each_stage_takes_effect(spark, tables):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         left[name] = {r.doc_id: r.text for r in docs.collect()}
     assert set(range(60)) <= set(left["quality"]) and not set(range(100, 160)) & set(left["quality"])
-    assert 0 in left["near_duplicates"] and 200 not in left["near_duplicates"]
+    assert 3 in left["near_duplicates"] and 200 not in left["near_duplicates"]
     assert passage in left["near_duplicates"][201] and passage not in left["repeated_passages"][201]
     assert 203 in left["repeated_passages"] and 203 not in left["benchmark"]
     result = corpus_pipeline.run(spark, folder)
