@@ -336,7 +336,7 @@ def verify_topics(spark, tables_dir):
         events.topic_offsets(raw, topic_config(spark, tables_dir)), scratch_path(spark, "offsets"), ["topic"]
     )
     for row in events.first_message_per_topic(raw).collect():
-        _report(f"first message of {row['topic']}: {(row['value_text'] or '')[:200]}")
+        _report(f"first message of {row['topic']}: {row['value_text'] or ''}")
     return report
 
 
@@ -457,19 +457,27 @@ def duplicate_node_ids(spark, tables_dir):
 
 
 def stale_nodes(spark, tables_dir):
-    """Stored nodes older than their file's latest publication."""
+    """Stored nodes that their file's latest publication did not send again."""
     raw = topic_log(spark, tables_dir)
-    return store.stale_nodes(store.node_store(raw), store.metadata_store(raw))
+    return store.stale_nodes(store.node_store(raw), raw)
 
 
 def replace_by_file_nodes(spark, tables_dir):
     """The node store keeping only each file's latest publication."""
     raw = topic_log(spark, tables_dir)
     nodes = store.node_store(raw)
-    kept, _ = store.replace_by_file(nodes, store.edge_store(raw, nodes), store.metadata_store(raw))
+    kept, _ = store.replace_by_file(nodes, store.edge_store(raw, nodes), raw)
     return kept.select("id", "type", "file_path", "ast_path", "start_line", "end_line", "event_time")
 
 
+def replace_by_file_edges(spark, tables_dir):
+    """The edge store without edges that touch a node left behind by its file's latest publication."""
+    raw = topic_log(spark, tables_dir)
+    nodes = store.node_store(raw)
+    _, edges = store.replace_by_file(nodes, store.edge_store(raw, nodes), raw)
+    return edges
+
+
 def file_graph_state(spark, tables_dir):
     """Per requested file: stored nodes and the edges leaving them."""
     raw = topic_log(spark, tables_dir)

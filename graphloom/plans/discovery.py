@@ -150,21 +150,19 @@ def exclusion_summary(manifest: DataFrame) -> DataFrame:
 
 
 def select_sources(manifest: DataFrame, limit: int = 0, files: list[str] | None = None) -> DataFrame:
-    """Paths to extract.
+    """Paths to extract, in binary path order.
 
-    Without ``files``: the 'source' paths in binary path order, the first ``limit``
+    Without ``files``: the 'source' paths, the first ``limit``
     of them when ``limit`` > 0. With ``files``: exactly the distinct listed paths
     that exist, whatever their category, ignoring ``limit``.
     """
-    if files:
+    if files is not None:
         wanted = manifest.sparkSession.createDataFrame(
             [(f,) for f in sorted(set(files))], "relative_path string"
         )
-        return manifest.select("relative_path").join(wanted, "relative_path", "left_semi")
-    chosen = manifest.filter(F.col("category") == "source").select("relative_path")
-    if limit and limit > 0:
-        chosen = chosen.orderBy("relative_path").limit(limit)
-    return chosen
+        return manifest.select("relative_path").join(wanted, "relative_path", "left_semi").orderBy("relative_path")
+    chosen = manifest.filter(F.col("category") == "source").select("relative_path").orderBy("relative_path")
+    return chosen.limit(limit) if limit > 0 else chosen
 
 
 # ---- reference SQL (DuckDB, over the table source_files) ------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from graphloom.functions.sql_text import LOG_CTE as _LOG
 from graphloom.functions.sql_text import field as _field
@@ -29,9 +30,27 @@ def value_text(df_value: Column) -> Column:
     return text_or_null(df_value)
 
 
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of a text that is one JSON object and nothing else; null for any other text.
+
+    Read as the only element of an array, a text with anything after the object fails.
+    """
+    inside = F.concat(F.lit("["), text, F.lit("]"))
+    found = F.from_json(inside, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0])
+
+
+def json_text(value: Column) -> Column:
+    """A field read as a variant, if it is text; null for numbers, objects and the like."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+ID_ONLY = T.StructType([T.StructField("id", T.VariantType()), T.StructField("file_path", T.StringType())])
+
+
 def json_keys(value: Column) -> Column:
     """Top-level keys of a JSON object text; null for anything that is not an object."""
-    return F.json_object_keys(value)
+    return F.when(json_object(value, ID_ONLY).isNotNull(), F.json_object_keys(value))
 
 
 def decode_topic(raw: DataFrame, topic: str) -> DataFrame:
@@ -42,18 +61,17 @@ def decode_topic(raw: DataFrame, topic: str) -> DataFrame:
     """
     schema = EVENT_SCHEMAS[topic]
     text = value_text(F.col("value"))
+    as_sent = T.StructType([T.StructField(f.name, T.VariantType() if f.name == "id" else f.dataType) for f in schema])
     parsed = raw.filter(F.col("topic") == topic).select(
-        "partition", "offset", "timestamp", "key", F.from_json(text, schema).alias("_e"),
-    )
-    # One JSON parse per message: the parser yields an id only for the text of an
-    # object (arrays, scalars and broken text give no fields), so a non-null id
-    # also proves the value is a JSON object.
-    ok = F.col("_e.id").isNotNull()
+        "partition", "offset", "timestamp", "key", json_object(text, as_sent).alias("_e"),
+    ).withColumn("_id", json_text(F.col("_e.id")))
+    # One JSON parse per message: only the text of an object gives an id.
+    ok = F.col("_id").isNotNull()
     for field in REQUIRED_FIELDS.get(topic, ()):
         ok = ok & F.col(f"_e.{field}").isNotNull()
     cols = []
     for f in schema.fields:
-        c = F.col(f"_e.{f.name}")
+        c = F.col("_id" if f.name == "id" else f"_e.{f.name}")
         if f.name in TIME_FIELDS:
             c = F.try_to_timestamp(c)
         if f.name == "properties" and topic == EDGES_TOPIC:
@@ -104,8 +122,8 @@ def bad_events(raw: DataFrame) -> DataFrame:
     a missing file_path).
     """
     text = value_text(F.col("value"))
-    req = F.from_json(text, "id string, file_path string")
-    has_id = req["id"].isNotNull() & (
+    req = json_object(text, ID_ONLY)
+    has_id = json_text(req["id"]).isNotNull() & (
         (F.col("topic") != METADATA_TOPIC) | req["file_path"].isNotNull()
     )
     # The key listing (a second parse) only runs for the few rows without an id.

@@ -60,7 +60,7 @@ def selected_texts(corpus: DataFrame, limit: int = 0, files: DataFrame | list[st
     if isinstance(files, DataFrame):
         wanted = files.select(F.col("file_path").alias("relative_path"))
         chosen = texts.join(wanted, "relative_path", "left_semi")
-    elif files:
+    elif files is not None:
         wanted = corpus.sparkSession.createDataFrame(
             [(f,) for f in sorted(set(files))], "relative_path string"
         )
@@ -82,16 +82,15 @@ def selected_texts(corpus: DataFrame, limit: int = 0, files: DataFrame | list[st
 def parse_files(texts: DataFrame, with_code: bool = True) -> DataFrame:
     """The raw syntax table (node, file and error rows) of a ``selected_texts`` frame.
 
-    Parsing is CPU-bound and cannot be split inside a file, so when the input has
-    fewer partitions than the cluster has cores the files are first spread by a
-    hash of their path (deterministic, hence safe to retry).
+    Parsing is CPU-bound and cannot be split inside a file, so the files are first
+    spread by a hash of their path (deterministic, hence safe to retry).
     """
     spark = texts.sparkSession
     ship_package(spark)
-    cores = spark.sparkContext.defaultParallelism
-    if texts.rdd.getNumPartitions() < cores:
-        texts = texts.repartition(cores, "file_path")
-    return texts.select("file_path", "text", "size_bytes", "sha256", "num_lines").mapInArrow(
+    # At least a partition for each core: adaptive execution would merge these by size alone.
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = texts.select("file_path", "text", "size_bytes", "sha256", "num_lines").repartition(parts, "file_path")
+    return spread.mapInArrow(
         partial(extract_batches, with_code=with_code), SYNTAX_SCHEMA
     )
 

@@ -193,20 +193,23 @@ def graph_store_report(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def stale_nodes(nodes: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Stored nodes older than their file's latest publication (left behind by edits)."""
-    runs = metadata.filter(F.col("event_time").isNotNull()).select(
-        "file_path", F.col("event_time").alias("latest_run")
-    )
-    joined = nodes.select("id", "file_path", "ast_path", "event_time").join(runs, "file_path")
-    return joined.filter(
-        F.col("event_time").isNull() | (F.col("event_time") < F.col("latest_run"))
-    ).select("id", "file_path", "ast_path", "event_time", "latest_run")
+def stale_nodes(nodes: DataFrame, raw: DataFrame) -> DataFrame:
+    """Stored nodes that their file's latest publication did not send again (left behind by edits).
+
+    A node is current if any of its messages has an event time at or after that
+    publication's; a message without one counts by the time it reached the log.
+    """
+    runs = good_events(raw, METADATA_TOPIC).groupBy("file_path").agg(F.max("event_time").alias("latest_run"))
+    runs = runs.filter(F.col("latest_run").isNotNull())
+    sent = good_events(raw, NODES_TOPIC).select("id", "file_path", F.coalesce("event_time", "timestamp").alias("at"))
+    current = sent.join(runs, "file_path").filter(F.col("at") >= F.col("latest_run")).select("id")
+    stored = nodes.select("id", "file_path", "ast_path", "event_time").join(runs, "file_path")
+    return stored.join(current, "id", "left_anti").select("id", "file_path", "ast_path", "event_time", "latest_run")
 
 
-def replace_by_file(nodes: DataFrame, edges: DataFrame, metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
+def replace_by_file(nodes: DataFrame, edges: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Opt-in replace-by-file: drop stale nodes, and edges touching a dropped node."""
-    stale = stale_nodes(nodes, metadata).select("id")
+    stale = stale_nodes(nodes, raw).select("id")
     kept = nodes.join(stale, "id", "left_anti")
     return kept, resolve(edges, kept.select("id"))
 
@@ -233,16 +236,9 @@ def file_graph_state(nodes: DataFrame, edges: DataFrame, files: DataFrame) -> Da
 def latest_file_state(metadata: DataFrame, files: DataFrame) -> DataFrame:
     """Per requested file: stored metadata documents (0 or 1), newest hash and time."""
     wanted = files.select("file_path").distinct()
-    docs = metadata.select("file_path", "sha256", "processed_at").join(wanted, "file_path", "left_semi")
-    counted = docs.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.max_by("sha256", "processed_at").alias("sha256"),
-        F.max("processed_at").alias("processed_at"),
-    )
-    return wanted.join(counted, "file_path", "left").select(
-        "file_path",
-        F.coalesce(F.col("documents"), F.lit(0).cast("bigint")).alias("documents"),
-        "sha256", "processed_at",
+    stored = metadata.select("file_path", "sha256", "processed_at", F.lit(1).cast("bigint").alias("documents"))
+    return wanted.join(stored, "file_path", "left").select(
+        "file_path", F.coalesce("documents", F.lit(0).cast("bigint")).alias("documents"), "sha256", "processed_at"
     )
 
 
@@ -349,10 +345,15 @@ FROM wanted w LEFT JOIN metadata m USING (file_path) GROUP BY w.file_path
 """
 
 STALE_NODES_SQL = f"""
-WITH {STORES_SQL}
-SELECT n.id, n.file_path, n.ast_path, n.event_time, m.event_time AS latest_run
-FROM nodes n JOIN metadata m USING (file_path)
-WHERE m.event_time IS NOT NULL AND (n.event_time IS NULL OR n.event_time < m.event_time)
+WITH {STORES_SQL},
+runs AS (SELECT {_field('file_path')} AS file_path, max({_time('event_time')}) AS latest_run
+         FROM objects WHERE {_good('cpg-metadata')} GROUP BY 1),
+sent AS (SELECT {_field('id')} AS id, {_field('file_path')} AS file_path,
+                coalesce({_time('event_time')}, "timestamp") AS at FROM objects WHERE {_good('cpg-nodes')})
+SELECT n.id, n.file_path, n.ast_path, n.event_time, r.latest_run
+FROM nodes n JOIN runs r USING (file_path)
+WHERE r.latest_run IS NOT NULL
+  AND n.id NOT IN (SELECT s.id FROM sent s JOIN runs USING (file_path) WHERE s.at >= latest_run)
 """
 
 _LOGGED = f"""{_LOG},

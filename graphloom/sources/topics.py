@@ -8,19 +8,22 @@ either, in batch and in streaming.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.schemas import TOPIC_LOG
 
 
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
-    """A file path becomes (its folder, its name as a glob filter); a folder stays."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return os.path.dirname(path) or ".", os.path.basename(path)
-    return path, None
+def _folder_and_glob(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file path becomes (its folder, its name as a glob filter); a folder stays.
+
+    The path's own file system tells which it is, so addresses of any kind work.
+    """
+    address = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = address.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if system.getFileStatus(address).isDirectory():
+        return path, None
+    return address.getParent().toString(), address.getName()
 
 
 def read_topic_log(spark: SparkSession, path: str, topics: list[str] | None = None) -> DataFrame:
@@ -40,7 +43,7 @@ def stream_topic_log(
     Files are the unit of progress: every file is read exactly once, in
     micro-batches of at most ``max_files_per_trigger`` files.
     """
-    folder, name = _folder_and_glob(path)
+    folder, name = _folder_and_glob(spark, path)
     reader = spark.readStream.schema(TOPIC_LOG)
     if name:
         reader = reader.option("pathGlobFilter", name)

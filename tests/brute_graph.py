@@ -1,72 +1,82 @@
-"""A plain recursive visitor computing the code property graph of one file.
+"""The code property graph of one file, from a flat list of its syntax nodes.
 
-It restates the extraction rules in the most direct way (Python recursion,
-dictionaries, uuid.uuid5) so the Spark jobs can be compared with it.
+Each kind of edge is read off the list by a rule of its own: neighbours in the list,
+a binary search for the latest definition, a climb to the enclosing function.
 """
 
 from __future__ import annotations
 
 import ast
 import uuid
+from bisect import bisect_left
+from collections import Counter, defaultdict
 
+FUNCTIONS = (ast.FunctionDef, ast.AsyncFunctionDef)
+NAMED_BY = {ast.Name: "id", ast.Attribute: "attr", ast.arg: "arg"}
 
-def _id(name: str) -> str:
-    return str(uuid.uuid5(uuid.NAMESPACE_DNS, name))
+
+def flattened(tree: ast.AST) -> tuple[list[ast.AST], list[int]]:
+    """All nodes, parents before children, and the place of each one's parent."""
+    nodes, parents, waiting = [], [], [(tree, -1)]
+    while waiting:
+        node, parent = waiting.pop()
+        waiting += [(child, len(nodes)) for child in reversed(list(ast.iter_child_nodes(node)))]
+        nodes.append(node)
+        parents.append(parent)
+    return nodes, parents
+
+
+def segment(node: ast.AST) -> str:
+    name = getattr(node, NAMED_BY.get(type(node), "name"), None)
+    name = name.id if isinstance(name, ast.Name) else name
+    start = f"{getattr(node, 'lineno', 0)}:{getattr(node, 'col_offset', 0)}"
+    end = f"{getattr(node, 'end_lineno', 0)}:{getattr(node, 'end_col_offset', 0)}"
+    return type(node).__name__ + (f"[{name}]" if name else "") + f"@{start}-{end}"
 
 
 def brute_graph(path: str, text: str) -> tuple[dict, set]:
     """(nodes: id -> (type, ast_path), edges: {(id, source, target, type)}) of one file."""
-    tree = ast.parse(text)
-    nodes, edges = {}, set()
-    last_def: dict[str, str] = {}
-    state = {"flow": None}
+    nodes, parents = flattened(ast.parse(text))
+    paths: list[str] = []
+    met: Counter = Counter()
+    for node, parent in zip(nodes, parents, strict=True):
+        own = segment(node)
+        repeat = f"#{met[parent, own]}" if met[parent, own] else ""
+        met[parent, own] += 1
+        paths.append((f"{paths[parent]}/" if parent >= 0 else "") + own + repeat)
+    ids = [str(uuid.uuid5(uuid.NAMESPACE_DNS, f"{path}:{p}")) for p in paths]
+
+    def climb(place: int, kinds: tuple) -> int:
+        """The nearest place above that is none of ``kinds``."""
+        place = parents[place]
+        while place >= 0 and isinstance(nodes[place], kinds):
+            place = parents[place]
+        return place
 
-    def eid(s, t, k):
-        return (_id(f"{path}:{s}->{t}:{k}"), s, t, k)
+    pairs = {("AST", parent, i) for i, parent in enumerate(parents) if parent >= 0}
+    flow = [i for i, node in enumerate(nodes) if isinstance(node, ast.stmt | ast.expr)]
+    pairs |= {("CFG", a, b) for a, b in zip(flow, flow[1:], strict=False)}
 
-    def bind(target, nid):
-        if isinstance(target, ast.Name):
-            last_def[target.id] = nid
-        elif isinstance(target, (ast.Tuple, ast.List)):
-            for e in target.elts:
-                bind(e, nid)
+    defined = defaultdict(list)
+    names = [i for i, node in enumerate(nodes) if isinstance(node, ast.Name)]
+    for i in names:
+        statement = climb(i, (ast.Tuple, ast.List))
+        plain = isinstance(nodes[statement], ast.Assign)
+        annotated = isinstance(nodes[statement], ast.AnnAssign) and parents[i] == statement
+        if isinstance(nodes[i].ctx, ast.Store) and (plain or annotated):
+            defined[nodes[i].id].append(statement)
+    for i in names:
+        earlier = bisect_left(defined[nodes[i].id], i)
+        if isinstance(nodes[i].ctx, ast.Load) and earlier:
+            pairs.add(("DFG", defined[nodes[i].id][earlier - 1], i))
 
-    def visit(node, parent_path, parent_id, counts, func):
-        name = getattr(node, "name", None) or getattr(node, "id", None) or getattr(node, "attr", None)
-        if isinstance(node, ast.TypeAlias):
-            name = node.name.id
-        if not name and isinstance(node, ast.arg):
-            name = node.arg
-        line = getattr(node, "lineno", 0) or 0
-        col = getattr(node, "col_offset", 0) or 0
-        end_line = getattr(node, "end_lineno", line) or line
-        end_col = getattr(node, "end_col_offset", col) or col
-        base = f"{type(node).__name__}{f'[{name}]' if name else ''}@{line}:{col}-{end_line}:{end_col}"
-        k = counts.get(base, 0)
-        counts[base] = k + 1
-        seg = base if k == 0 else f"{base}#{k}"
-        my_path = seg if parent_path is None else f"{parent_path}/{seg}"
-        nid = _id(f"{path}:{my_path}")
-        nodes[nid] = (type(node).__name__, my_path)
-        if parent_id:
-            edges.add(eid(parent_id, nid, "AST"))
-        if isinstance(node, (ast.stmt, ast.expr)):
-            if state["flow"]:
-                edges.add(eid(state["flow"], nid, "CFG"))
-            state["flow"] = nid
-        if isinstance(node, ast.Assign):
-            for t in node.targets:
-                bind(t, nid)
-        elif isinstance(node, ast.AnnAssign):
-            bind(node.target, nid) if isinstance(node.target, ast.Name) else None
-        elif isinstance(node, ast.Name) and isinstance(node.ctx, ast.Load) and node.id in last_def:
-            edges.add(eid(last_def[node.id], nid, "DFG"))
-        if isinstance(node, ast.Call) and func:
-            edges.add(eid(func, nid, "CALL"))
-        inner = nid if isinstance(node, (ast.FunctionDef, ast.AsyncFunctionDef)) else func
-        child_counts: dict = {}
-        for child in ast.iter_child_nodes(node):
-            visit(child, my_path, nid, child_counts, inner)
+    others = tuple({type(node) for node in nodes} - set(FUNCTIONS))
+    for i, node in enumerate(nodes):
+        if isinstance(node, ast.Call) and (function := climb(i, others)) >= 0:
+            pairs.add(("CALL", function, i))
 
-    visit(tree, None, None, {}, None)
-    return nodes, edges
+    edges = set()
+    for kind, a, b in pairs:
+        edge_id = uuid.uuid5(uuid.NAMESPACE_DNS, f"{path}:{ids[a]}->{ids[b]}:{kind}")
+        edges.add((str(edge_id), ids[a], ids[b], kind))
+    return {i: (type(node).__name__, p) for i, node, p in zip(ids, nodes, paths, strict=True)}, edges

@@ -1,4 +1,4 @@
-"""The Spark extraction equals a direct recursive visitor, on invented programs and corpus files."""
+"""The Spark extraction equals that read off a flat list of nodes, on invented programs and corpus files."""
 
 import os
 
