@@ -28,7 +28,7 @@ from graphloom.session import ship_package
 #: Contractions, letters, digits, other signs (each with a space before it), white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encodings of each kind that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Vocabulary files are a few MB and go to every task; a larger file is refused.
 VOCABULARY_BYTES = 64 << 20
 
