@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text that one numpy pass takes at most, unless a single text is longer.
-SLICE_BYTES = 2 << 20
+#: Bytes of text that one numpy pass takes at most, unless a single text is longer. Its
+#: arrays have eight bytes for each of them.
+SLICE_BYTES = (1 << 20) - 1
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

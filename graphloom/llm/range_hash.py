@@ -26,7 +26,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(least: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the base and of its inverse, modulo 2**64; at least ``least`` of each."""
-    return _powers(1 << max(22, (least - 1).bit_length()))
+    return _powers(1 << max(20, (least - 1).bit_length()))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
