@@ -3,8 +3,8 @@
 Jobs that must cut lineage or persist intermediate tables write them under the
 folder named by the session setting ``spark.checkpoint.dir``. That folder must be
 on storage every executor can reach (HDFS, S3, a shared mount). When it is not
-set, the jobs use ``graphloom-work`` below ``spark.sql.warehouse.dir``, which is
-shared storage by definition on a cluster.
+set, the jobs use ``graphloom-work`` below ``spark.sql.warehouse.dir``; on a
+cluster they refuse to start if that is a folder of the local machine.
 """
 
 from __future__ import annotations
@@ -26,10 +26,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared work folder: ``spark.checkpoint.dir``, else below the warehouse folder."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = spark.conf.get(WAREHOUSE_DIR_KEY).rstrip("/") + "/graphloom-work"
+        root = default_root(spark.conf.get(WAREHOUSE_DIR_KEY), spark.sparkContext.master or "")
     return root.rstrip("/")
 
 
+def default_root(warehouse: str, master: str) -> str:
+    """The work folder below a warehouse folder, which on a cluster must not be machine-local."""
+    if warehouse.startswith("file:") and not master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to shared storage: executors cannot share {warehouse}")
+    return warehouse.rstrip("/") + "/graphloom-work"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the work root for one table or stream of this run."""
     return f"{work_root(spark)}/graphloom/{name}-{uuid.uuid4().hex}"

@@ -1,6 +1,12 @@
-"""The command line lists every job that takes (spark, tables_dir)."""
+"""The commands: jobs that take (spark, tables_dir), and the ingest of an event log."""
+
+import pytest
+from test_streaming import append_file, edge, node
 
 from graphloom.__main__ import job_names
+from graphloom.session import default_root
+from graphloom.streaming.__main__ import main as ingest_command
+from graphloom.streaming.ingest import read_store
 
 
 def test_jobs_are_listed():
@@ -9,3 +15,21 @@ def test_jobs_are_listed():
         assert expected in names
     assert not any(n.startswith("_") for n in names)
     assert "graph" not in names  # takes more than (spark, tables_dir)
+
+
+def test_ingest_command_fills_the_stores_and_goes_on(spark, tmp_path):
+    log, stores = str(tmp_path / "log"), str(tmp_path / "stores")
+    append_file(spark, log, [("cpg-nodes", 0, 0, "n1", node(1)), ("cpg-edges", 0, 0, "e1", edge(1, 1, 2))])
+    ingest_command([log, stores, "--once"])
+    assert read_store(spark, "edges", f"{stores}/edges", f"{stores}/nodes").count() == 0
+    append_file(spark, log, [("cpg-nodes", 0, 1, "n2", node(2))])
+    ingest_command([log, stores, "--once"])
+    assert {r.id for r in read_store(spark, "nodes", f"{stores}/nodes").collect()} == {"n1", "n2"}
+    assert [r.id for r in read_store(spark, "edges", f"{stores}/edges", f"{stores}/nodes").collect()] == ["e1"]
+
+
+def test_a_cluster_needs_a_shared_work_folder():
+    assert default_root("file:/home/me/warehouse", "local[4]") == "file:/home/me/warehouse/graphloom-work"
+    assert default_root("hdfs://store/warehouse/", "yarn") == "hdfs://store/warehouse/graphloom-work"
+    with pytest.raises(ValueError, match="shared storage"):
+        default_root("file:/home/me/warehouse", "yarn")
