@@ -9,7 +9,7 @@ tables with ordinary DataFrame queries.
 Subpackages:
     functions  column expressions (ids, text decoding, line counts, JSON)
     sources    readers and writers (corpus, topic log, CSV/JSON reports)
-    operators  reusable relational operators (syntax extraction, as-of join, latest-per-key)
+    operators  reusable relational operators (syntax extraction)
     plans      the jobs: discovery, graph extraction, event decoding, stores, replay
     streaming  the Structured Streaming ingest jobs
 """

@@ -39,8 +39,8 @@ def node_id(file_path: Column, ast_path: Column) -> Column:
     return uuid5(F.concat(file_path, F.lit(":"), ast_path))
 
 
-def edge_id(file_path: Column, source_id: Column, target_id: Column, edge_type: str) -> Column:
-    return uuid5(F.concat(file_path, F.lit(":"), source_id, F.lit("->"), target_id, F.lit(":" + edge_type)))
+def edge_id(file_path: Column, source_id: Column, target_id: Column, edge_type: Column | str) -> Column:
+    return uuid5(F.concat(file_path, F.lit(":"), source_id, F.lit("->"), target_id, F.lit(":"), F.lit(edge_type)))
 
 
 def file_id(file_path: Column) -> Column:

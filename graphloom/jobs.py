@@ -27,7 +27,7 @@ from graphloom.functions.ids import error_id, file_id
 from graphloom.functions.sql_text import CORPUS_CTE, uuid5_sql
 from graphloom.functions.text import lf_line_count, splitlines_count
 from graphloom.plans import discovery, events, replay, store
-from graphloom.plans.graph import Graph
+from graphloom.plans.graph import Graph, run_totals
 from graphloom.plans.graph import callee_counts as count_callees
 from graphloom.plans.publish import DEFAULT_SCHEMA_VERSION, graph_messages, publish_to_folder
 from graphloom.schemas import EDGES_TOPIC, ERRORS_TOPIC, METADATA_TOPIC, NODES_TOPIC
@@ -213,7 +213,7 @@ def file_metadata_events(spark, tables_dir):
 
 def file_parse_stats(spark, tables_dir):
     """Per-file counts; also written as CSV with a header."""
-    stats = graph(spark, tables_dir, with_code=False).parse_stats()
+    stats = materialize(graph(spark, tables_dir, persist=False, with_code=False).parse_stats(), "parse-stats")
     path = scratch_path(spark, "parse-stats")
     sinks.write_csv(stats, path, ["file_path"])
     return stats
@@ -221,12 +221,12 @@ def file_parse_stats(spark, tables_dir):
 
 def run_summary(spark, tables_dir):
     """One row: files selected, parsed and failed; nodes and edges emitted."""
-    return graph(spark, tables_dir, with_code=False).run_summary()
+    return graph(spark, tables_dir, persist=False, with_code=False).run_summary()
 
 
 def corpus_edge_kinds(spark, tables_dir):
     """Edges of each kind in the corpus, from classification through extraction."""
-    return graph(spark, tables_dir, with_code=False).edge_kind_counts()
+    return graph(spark, tables_dir, persist=False, with_code=False).edge_kind_counts()
 
 
 def validate_graph(spark, tables_dir):
@@ -236,13 +236,13 @@ def validate_graph(spark, tables_dir):
 
 def dry_run_extraction(spark, tables_dir):
     """Parse every selected file without publishing; log the run totals."""
-    g = graph(spark, tables_dir, with_code=False)
-    totals = g.run_summary().first()
+    files = materialize(graph(spark, tables_dir, persist=False, with_code=False).dry_run(), "dry-run")
+    totals = run_totals(files).first()
     _report(
         f"dry run: {totals['files']} files, {totals['parsed']} parsed, {totals['failed']} failed, "
         f"{totals['nodes']} nodes, {totals['edges']} edges"
     )
-    return g.dry_run()
+    return files
 
 
 def _published(spark, path: str) -> DataFrame:
@@ -405,13 +405,16 @@ def ingest_progress(spark, tables_dir):
 
 
 # ---- store reports (stores built from the whole log) -------------------------------------
-def _nodes(spark, tables_dir):
-    return store.node_store(topic_log(spark, tables_dir))
+LINK_COLUMNS = ["id", "source_id", "target_id", "type"]
 
 
-def _edges(spark, tables_dir):
-    raw = topic_log(spark, tables_dir)
-    return store.edge_store(raw, store.node_store(raw))
+def _nodes(spark, tables_dir, columns=store.NODE_COLUMNS):
+    return store.node_store(topic_log(spark, tables_dir), columns=columns)
+
+
+def _written_nodes(spark, tables_dir, *columns: str) -> DataFrame:
+    """The given columns of the node store, written once for reports that use it several times."""
+    return materialize(_nodes(spark, tables_dir, ["id", *columns]), "stored-nodes")
 
 
 def _metadata(spark, tables_dir):
@@ -420,17 +423,18 @@ def _metadata(spark, tables_dir):
 
 def edge_type_counts(spark, tables_dir):
     """Stored edges per kind, most first."""
-    return store.edge_type_counts(_edges(spark, tables_dir))
+    nodes = _written_nodes(spark, tables_dir)
+    return store.edge_type_counts(store.edge_store(topic_log(spark, tables_dir), nodes, LINK_COLUMNS))
 
 
 def nodes_per_file(spark, tables_dir):
     """Stored nodes per file, most first."""
-    return store.nodes_per_file(_nodes(spark, tables_dir))
+    return store.nodes_per_file(_nodes(spark, tables_dir, ["id", "file_path"]))
 
 
 def top_node_types(spark, tables_dir):
     """The ten most frequent stored node types."""
-    return store.top_node_types(_nodes(spark, tables_dir), 10)
+    return store.top_node_types(_nodes(spark, tables_dir, ["id", "type"]), 10)
 
 
 def metadata_count(spark, tables_dir):
@@ -445,44 +449,43 @@ def graph_node_view(spark, tables_dir):
 
 def graph_store_report(spark, tables_dir):
     """One row of store totals: nodes, edges, edges per kind, files, repeated ids."""
-    raw = topic_log(spark, tables_dir)
-    nodes = store.node_store(raw)
-    return store.graph_store_report(nodes, store.edge_store(raw, nodes))
+    nodes = _written_nodes(spark, tables_dir, "file_path")
+    return store.graph_store_report(nodes, store.edge_store(topic_log(spark, tables_dir), nodes, LINK_COLUMNS))
 
 
 def duplicate_node_ids(spark, tables_dir):
     """Node ids repeated in the log, surplus node messages, and ids repeated in the store."""
     raw = topic_log(spark, tables_dir)
-    return events.duplicate_node_ids(raw, store.node_store(raw))
+    return events.duplicate_node_ids(raw, store.node_store(raw, columns=["id"]))
 
 
 def stale_nodes(spark, tables_dir):
     """Stored nodes that their file's latest publication did not send again."""
-    raw = topic_log(spark, tables_dir)
-    return store.stale_nodes(store.node_store(raw), raw)
+    nodes = _nodes(spark, tables_dir, ["id", "file_path", "ast_path", "event_time"])
+    return store.stale_nodes(nodes, topic_log(spark, tables_dir))
 
 
 def replace_by_file_nodes(spark, tables_dir):
     """The node store keeping only each file's latest publication."""
     raw = topic_log(spark, tables_dir)
-    nodes = store.node_store(raw)
+    nodes = _written_nodes(spark, tables_dir, "type", "file_path", "ast_path", "start_line", "end_line", "event_time")
     kept, _ = store.replace_by_file(nodes, store.edge_store(raw, nodes), raw)
-    return kept.select("id", "type", "file_path", "ast_path", "start_line", "end_line", "event_time")
+    return kept
 
 
 def replace_by_file_edges(spark, tables_dir):
     """The edge store without edges that touch a node left behind by its file's latest publication."""
     raw = topic_log(spark, tables_dir)
-    nodes = store.node_store(raw)
+    nodes = _written_nodes(spark, tables_dir, "file_path", "ast_path", "event_time")
     _, edges = store.replace_by_file(nodes, store.edge_store(raw, nodes), raw)
     return edges
 
 
 def file_graph_state(spark, tables_dir):
     """Per requested file: stored nodes and the edges leaving them."""
-    raw = topic_log(spark, tables_dir)
-    nodes = store.node_store(raw)
-    return store.file_graph_state(nodes, store.edge_store(raw, nodes), replay_requests(spark, tables_dir))
+    nodes = _written_nodes(spark, tables_dir, "file_path")
+    edges = store.edge_store(topic_log(spark, tables_dir), nodes, LINK_COLUMNS)
+    return store.file_graph_state(nodes, edges, replay_requests(spark, tables_dir))
 
 
 def latest_file_state(spark, tables_dir):
@@ -529,13 +532,13 @@ def id_overlap(spark, tables_dir):
     """Per record kind: ids derived from the corpus now versus ids held in the stores."""
     g = graph(spark, tables_dir, with_code=False)
     raw = topic_log(spark, tables_dir)
-    nodes = store.node_store(raw)
+    nodes = _written_nodes(spark, tables_dir)
     sides = [
         ("node", True, g.node_rows.select("id")),
         ("edge", True, g.edges().select("id")),
         ("file", True, g.metadata().select("id")),
         ("node", False, nodes.select("id")),
-        ("edge", False, store.edge_store(raw, nodes).select("id")),
+        ("edge", False, store.edge_store(raw, nodes, LINK_COLUMNS).select("id")),
         ("file", False, store.metadata_store(raw).select("id")),
     ]
     tagged = None
@@ -570,7 +573,7 @@ def export_reports(spark, tables_dir):
     folder = scratch_path(spark, "reports")
     reports = {
         "category_summary": category_summary(spark, tables_dir),
-        "file_parse_stats": graph(spark, tables_dir, with_code=False).parse_stats(),
+        "file_parse_stats": graph(spark, tables_dir, persist=False, with_code=False).parse_stats(),
         "topic_offsets": topic_offsets(spark, tables_dir),
     }
     rows = []

@@ -30,14 +30,24 @@ def value_text(df_value: Column) -> Column:
     return text_or_null(df_value)
 
 
-def json_object(text: Column, schema: T.StructType) -> Column:
-    """The fields of a text that is one JSON object and nothing else; null for any other text.
+def _only_object(text: Column, schema: T.StructType) -> Column:
+    """An array of one: the fields of a text that is one JSON object and nothing else, or null.
 
     Read as the only element of an array, a text with anything after the object fails.
     """
     inside = F.concat(F.lit("["), text, F.lit("]"))
     found = F.from_json(inside, T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(found) == 1, found[0])
+    return F.transform(F.array(found), lambda f: F.when(F.size(f) == 1, f[0]))
+
+
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of a text that is one JSON object and nothing else; null for any other text."""
+    return _only_object(text, schema)[0]
+
+
+def json_object_row(text: Column, schema: T.StructType) -> Column:
+    """``json_object`` as a generator of one row: filters on it stay above, so each text is parsed once."""
+    return F.explode(_only_object(text, schema))
 
 
 def json_text(value: Column) -> Column:
@@ -63,7 +73,7 @@ def decode_topic(raw: DataFrame, topic: str) -> DataFrame:
     text = value_text(F.col("value"))
     as_sent = T.StructType([T.StructField(f.name, T.VariantType() if f.name == "id" else f.dataType) for f in schema])
     parsed = raw.filter(F.col("topic") == topic).select(
-        "partition", "offset", "timestamp", "key", json_object(text, as_sent).alias("_e"),
+        "partition", "offset", "timestamp", "key", json_object_row(text, as_sent).alias("_e"),
     ).withColumn("_id", json_text(F.col("_e.id")))
     # One JSON parse per message: only the text of an object gives an id.
     ok = F.col("_id").isNotNull()
@@ -115,30 +125,33 @@ def contract_violations(raw: DataFrame) -> DataFrame:
     )
 
 
-def bad_events(raw: DataFrame) -> DataFrame:
-    """Dead-letter rows: null key, value that is not a JSON object, or no id.
+def with_faults(raw: DataFrame) -> DataFrame:
+    """``raw`` with a column ``reason``: why no store takes the message, null for good ones.
 
-    reason is 'null_key', else 'bad_json', else 'missing_id' (for metadata also
-    a missing file_path).
+    It is 'null_key', else 'bad_json', else 'missing_id' (for metadata also a missing
+    file_path).
     """
     text = value_text(F.col("value"))
-    req = json_object(text, ID_ONLY)
-    has_id = json_text(req["id"]).isNotNull() & (
-        (F.col("topic") != METADATA_TOPIC) | req["file_path"].isNotNull()
+    has_id = json_text(F.col("_e.id")).isNotNull() & (
+        (F.col("topic") != METADATA_TOPIC) | F.col("_e.file_path").isNotNull()
     )
-    # The key listing (a second parse) only runs for the few rows without an id.
     reason = (
         F.when(F.col("key").isNull(), "null_key")
         .when(has_id, None)
-        .when(json_keys(text).isNull(), "bad_json")
+        .when(F.col("_e").isNull(), "bad_json")
         .otherwise("missing_id")
     )
-    return raw.select(
+    return raw.select("*", json_object_row(text, ID_ONLY).alias("_e")).withColumn("reason", reason).drop("_e")
+
+
+def bad_events(raw: DataFrame) -> DataFrame:
+    """Dead-letter rows: null key, value that is not a JSON object, or no id."""
+    return with_faults(raw).filter(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset",
         lenient_text(F.col("key")).alias("key_text"),
         lenient_text(F.col("value")).alias("value_text"),
-        reason.alias("reason"),
-    ).filter(F.col("reason").isNotNull())
+        "reason",
+    )
 
 
 def topic_offsets(raw: DataFrame, config: DataFrame, with_records: bool = False) -> DataFrame:

@@ -5,17 +5,17 @@ Pipeline: corpus -> classification -> selected source files -> syntax table
 queries on that table:
 
     AST   parent -> child. The parent's path is the child's path without its last
-          segment, so the parent id is hashed from the row itself: no join.
-    CFG   each flow node from the previous flow node in traversal order: an
-          equi-join on (file_path, seq) - keys are unique per node, so a huge
-          file spreads over all partitions instead of landing in one task.
-    DFG   each read of a name from the latest earlier defining statement of that
-          name in the file: a bucketed as-of join (``operators.asof``).
+          segment, so the parent id is hashed from the row itself.
+    CFG   previous statement or expression in traversal order -> this one; the
+          parser notes its id.
+    DFG   latest earlier statement that binds a name -> each read of the name; the
+          parser notes its id.
     CALL  innermost enclosing function -> call. The function's path is a prefix of
-          the call's path, so again no join.
+          the call's path.
 
-The syntax table is written once to the shared work folder (``materialize``) when
-several outputs are derived from it, so no branch parses the corpus again.
+Every edge thus comes from the row of its target: no join, and one pass over the
+syntax table for all kinds. The table is written to the shared work folder
+(``materialize``) only where several outputs are derived from it.
 """
 
 from __future__ import annotations
@@ -30,13 +30,18 @@ from pyspark.sql import types as T
 
 from graphloom.functions.ids import edge_id, error_id, file_id, node_id
 from graphloom.functions.text import splitlines_count
-from graphloom.operators.asof import asof_latest_before
 from graphloom.operators.syntax import SYNTAX_SCHEMA, extract_batches
 from graphloom.plans.discovery import classify, with_text
 from graphloom.session import materialize, ship_package
 
 PROPERTIES_TYPE = T.MapType(T.StringType(), T.StringType(), True)
-FUNCTION_TYPES = ("FunctionDef", "AsyncFunctionDef")
+#: Edge kinds, and which syntax rows are the target of one.
+EDGE_TARGETS = {
+    "AST": "seq > 0",
+    "CFG": "prev_flow_id IS NOT NULL",
+    "DFG": "definition_id IS NOT NULL",
+    "CALL": "callee IS NOT NULL AND func_path_len IS NOT NULL",
+}
 
 
 def run_time_column(at: dt.datetime | str | None) -> Column:
@@ -140,29 +145,33 @@ class Graph:
         )
 
     # ---- edges -------------------------------------------------------------
-    @staticmethod
-    def _edge(df: DataFrame, kind: str, extra: list[Column] | None = None) -> DataFrame:
-        return df.select(
-            edge_id(F.col("file_path"), F.col("source_id"), F.col("target_id"), kind).alias("id"),
-            "file_path", "source_id", "target_id", F.lit(kind).alias("type"), *(extra or []),
+    def edges(self, *kinds: str) -> DataFrame:
+        """Edges of the given kinds, else of all: id, file_path, source_id, target_id, type, callee (CALL only)."""
+        found = F.array_compact(F.array(*[F.when(F.expr(EDGE_TARGETS[k]), k) for k in kinds or EDGE_TARGETS]))
+        rows = self.node_rows.withColumnRenamed("id", "target_id").withColumn("type", F.explode(found))
+        kind = F.col("type")
+        parent = F.expr("left(ast_path, length(ast_path) - length(substring_index(ast_path, '/', -1)) - 1)")
+        path = F.when(kind == "AST", parent).otherwise(F.expr("left(ast_path, func_path_len)"))
+        source = (
+            F.when(kind == "CFG", F.col("prev_flow_id"))
+            .when(kind == "DFG", F.col("definition_id"))
+            .otherwise(node_id(F.col("file_path"), path))
         )
+        callee = F.when(kind == "CALL", F.col("callee"))
+        linked = rows.select("file_path", source.alias("source_id"), "target_id", "type", callee.alias("callee"))
+        return linked.select(edge_id(F.col("file_path"), F.col("source_id"), F.col("target_id"), kind).alias("id"), "*")
 
     def ast_edges(self) -> DataFrame:
-        parent = F.expr("left(ast_path, length(ast_path) - length(substring_index(ast_path, '/', -1)) - 1)")
-        rows = self.node_rows.filter(F.col("seq") > 0).select(
-            "file_path",
-            node_id(F.col("file_path"), parent).alias("source_id"),
-            F.col("id").alias("target_id"),
-        )
-        return self._edge(rows, "AST")
+        return self.edges("AST").drop("callee")
 
     def cfg_edges(self) -> DataFrame:
-        flow = self.node_rows.filter(F.col("is_flow"))
-        targets = flow.filter(F.col("prev_flow_seq").isNotNull()).select(
-            "file_path", F.col("prev_flow_seq").alias("seq"), F.col("id").alias("target_id")
-        )
-        sources = flow.select("file_path", "seq", F.col("id").alias("source_id"))
-        return self._edge(targets.join(sources, ["file_path", "seq"]), "CFG")
+        return self.edges("CFG").drop("callee")
+
+    def dfg_edges(self) -> DataFrame:
+        return self.edges("DFG").drop("callee")
+
+    def call_edges(self) -> DataFrame:
+        return self.edges("CALL")
 
     def variable_definitions(self) -> DataFrame:
         """(file_path, name, def_id, def_seq): names bound by Assign / AnnAssign statements."""
@@ -173,39 +182,6 @@ class Graph:
             F.col("seq").alias("def_seq"),
         )
 
-    def dfg_edges(self) -> DataFrame:
-        uses = self.node_rows.filter(F.col("load_name").isNotNull()).select(
-            "file_path", F.col("load_name").alias("name"), "seq", F.col("id").alias("target_id")
-        )
-        linked = asof_latest_before(
-            uses, self.variable_definitions(), ["file_path", "name"], "seq", "def_seq", ["def_id"]
-        ).filter(F.col("match").isNotNull())
-        return self._edge(linked.select("file_path", F.col("match.def_id").alias("source_id"), "target_id"), "DFG")
-
-    def call_edges(self) -> DataFrame:
-        calls = self.node_rows.filter(F.col("callee").isNotNull() & F.col("func_path_len").isNotNull())
-        rows = calls.select(
-            "file_path",
-            node_id(F.col("file_path"), F.expr("left(ast_path, func_path_len)")).alias("source_id"),
-            F.col("id").alias("target_id"),
-            "callee",
-        )
-        return self._edge(rows, "CALL", [F.col("callee")])
-
-    def edges(self) -> DataFrame:
-        """All four edge kinds: id, file_path, source_id, target_id, type, callee (CALL only)."""
-        no_callee = F.lit(None).cast("string").alias("callee")
-        return (
-            self._with(self.ast_edges(), no_callee)
-            .unionByName(self._with(self.cfg_edges(), no_callee))
-            .unionByName(self._with(self.dfg_edges(), no_callee))
-            .unionByName(self.call_edges())
-        )
-
-    @staticmethod
-    def _with(df: DataFrame, col: Column) -> DataFrame:
-        return df.select(*df.columns, col)
-
     # ---- files -------------------------------------------------------------
     def parsed_files(self) -> DataFrame:
         """One row per parsed file: file_path, size_bytes, sha256, num_lines, nodes."""
@@ -231,57 +207,32 @@ class Graph:
         )
 
     # ---- reports -----------------------------------------------------------
-    def edge_counts_per_file(self) -> DataFrame:
-        t = F.col("type")
-        return self.edges().groupBy("file_path").agg(
-            F.count(F.lit(1)).alias("edges"),
-            F.count_if(t == "AST").alias("ast"),
-            F.count_if(t == "CFG").alias("cfg"),
-            F.count_if(t == "DFG").alias("dfg"),
-            F.count_if(t == "CALL").alias("call"),
+    def file_counts(self) -> DataFrame:
+        """Per selected file, in one aggregation: lines, hash, nodes, edges per kind, and the error type."""
+        kinds = [F.count_if(F.expr(target)).alias(kind.lower()) for kind, target in EDGE_TARGETS.items()]
+        counts = self.syntax.groupBy("file_path").agg(
+            F.max("num_lines").alias("num_lines"), F.max("sha256").alias("sha256"),
+            F.max("n_nodes").alias("nodes"), F.max("error_type").alias("error_type"), *kinds,
         )
+        return counts.withColumn("edges", F.expr("ast + cfg + dfg + call"))
 
     def parse_stats(self) -> DataFrame:
         """Per parsed file: lines, 12-character hash, nodes, edges and edges per kind."""
-        counts = self.edge_counts_per_file()
-        zero = F.lit(0).cast("bigint")
-        return self.parsed_files().join(counts, "file_path", "left").select(
-            "file_path", "num_lines",
-            F.substring("sha256", 1, 12).alias("sha256_short"),
-            "nodes",
-            *[F.coalesce(F.col(c), zero).alias(c) for c in ("edges", "ast", "cfg", "dfg", "call")],
+        return self.file_counts().filter("nodes IS NOT NULL").select(
+            "file_path", "num_lines", F.substring("sha256", 1, 12).alias("sha256_short"),
+            "nodes", "edges", "ast", "cfg", "dfg", "call",
         )
 
     def dry_run(self) -> DataFrame:
         """Per selected file: parsed or not, node and edge counts, and the error type."""
-        parsed = self.parsed_files().join(
-            self.edge_counts_per_file().select("file_path", "edges"), "file_path", "left"
-        ).select(
-            "file_path", F.lit(True).alias("parsed"), "nodes",
-            F.coalesce(F.col("edges"), F.lit(0).cast("bigint")).alias("edges"),
-            F.lit(None).cast("string").alias("error_type"),
-        )
-        failed = self.syntax.filter(F.col("kind") == "error").select(
-            "file_path", F.lit(False).alias("parsed"),
-            F.lit(0).cast("bigint").alias("nodes"), F.lit(0).cast("bigint").alias("edges"),
-            "error_type",
+        return self.file_counts().select(
+            "file_path", F.col("nodes").isNotNull().alias("parsed"),
+            F.coalesce("nodes", F.lit(0).cast("bigint")).alias("nodes"), "edges", "error_type",
         )
-        return parsed.unionByName(failed)
 
     def run_summary(self) -> DataFrame:
-        """One row: files selected, parsed and failed; nodes and edges emitted.
-
-        One aggregation over the syntax rows and the edge rows together.
-        """
-        k = F.col("kind")
-        rows = self.syntax.select("kind").unionByName(self.edges().select(F.lit("edge").alias("kind")))
-        return rows.agg(
-            F.count_if(k.isin("file", "error")).alias("files"),
-            F.count_if(k == "file").alias("parsed"),
-            F.count_if(k == "error").alias("failed"),
-            F.count_if(k == "node").alias("nodes"),
-            F.count_if(k == "edge").alias("edges"),
-        )
+        """One row: files selected, parsed and failed; nodes and edges emitted."""
+        return run_totals(self.dry_run())
 
     def validate(self) -> DataFrame:
         """Per file: surplus node and edge rows, dangling edges, and the verdict."""
@@ -325,6 +276,18 @@ class Graph:
         )
 
 
+def run_totals(dry_run: DataFrame) -> DataFrame:
+    """One row of totals over the rows of ``Graph.dry_run``."""
+    zero = F.lit(0).cast("bigint")
+    return dry_run.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if("parsed").alias("parsed"),
+        F.count_if(~F.col("parsed")).alias("failed"),
+        F.coalesce(F.sum("nodes"), zero).alias("nodes"),
+        F.coalesce(F.sum("edges"), zero).alias("edges"),
+    )
+
+
 def callee_counts(call_edges: DataFrame) -> DataFrame:
     """Per called name: call sites, distinct calling functions and files, most calls first."""
     return (

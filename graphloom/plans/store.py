@@ -40,16 +40,16 @@ def _before(raw: DataFrame, cut: Column | None) -> DataFrame:
     return raw if cut is None else raw.filter(F.col("timestamp") < cut)
 
 
-def node_store(raw: DataFrame, cut: Column | None = None) -> DataFrame:
-    """The node table: latest good row per id."""
-    rows = good_events(_before(raw, cut), NODES_TOPIC).select(*NODE_COLUMNS, "offset", "partition")
-    return latest_by_arrival(rows, "id").select(*NODE_COLUMNS)
+def node_store(raw: DataFrame, cut: Column | None = None, columns: list[str] = NODE_COLUMNS) -> DataFrame:
+    """The node table: latest good row per id. ``columns`` (id included) spares a report the code and the like."""
+    rows = good_events(_before(raw, cut), NODES_TOPIC).select(*columns, "offset", "partition")
+    return latest_by_arrival(rows, "id").select(*columns)
 
 
-def latest_edges(raw: DataFrame, cut: Column | None = None) -> DataFrame:
+def latest_edges(raw: DataFrame, cut: Column | None = None, columns: list[str] = EDGE_COLUMNS) -> DataFrame:
     """Latest good row per edge id, resolved or not."""
-    rows = good_events(_before(raw, cut), EDGES_TOPIC).select(*EDGE_COLUMNS, "offset", "partition")
-    return latest_by_arrival(rows, "id").select(*EDGE_COLUMNS)
+    rows = good_events(_before(raw, cut), EDGES_TOPIC).select(*columns, "offset", "partition")
+    return latest_by_arrival(rows, "id").select(*columns)
 
 
 def resolve(edges: DataFrame, node_ids: DataFrame) -> DataFrame:
@@ -60,10 +60,9 @@ def resolve(edges: DataFrame, node_ids: DataFrame) -> DataFrame:
     )
 
 
-def edge_store(raw: DataFrame, nodes: DataFrame | None = None, cut: Column | None = None) -> DataFrame:
-    """The edge table: latest good row per id whose endpoints are both stored."""
-    nodes = node_store(raw, cut) if nodes is None else nodes
-    return resolve(latest_edges(raw, cut), nodes.select("id"))
+def edge_store(raw: DataFrame, nodes: DataFrame, columns: list[str] = EDGE_COLUMNS) -> DataFrame:
+    """The edge table: latest good row per id whose endpoints are both in ``nodes``."""
+    return resolve(latest_edges(raw, columns=columns), nodes.select("id"))
 
 
 def metadata_store(raw: DataFrame, cut: Column | None = None) -> DataFrame:
