@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from graphloom.functions.ids import error_id, file_id
 from graphloom.functions.sql_text import CORPUS_CTE, uuid5_sql
 from graphloom.functions.text import lf_line_count, splitlines_count
-from graphloom.plans import discovery, events, replay, store
+from graphloom.plans import discovery, events, history, replay, store
 from graphloom.plans.graph import Graph, run_totals
 from graphloom.plans.graph import callee_counts as count_callees
 from graphloom.plans.publish import DEFAULT_SCHEMA_VERSION, graph_messages, publish_to_folder
@@ -360,6 +360,17 @@ def file_version_history(spark, tables_dir):
     return events.file_version_history(topic_log(spark, tables_dir))
 
 
+def graph_change_history(spark, tables_dir):
+    """Per publication of a file: its nodes, and those added and removed since the one before."""
+    return history.graph_change_history(topic_log(spark, tables_dir))
+
+
+def apply_topic_retention(spark, tables_dir):
+    """Write the log trimmed by each topic's retention setting; return the messages that stay."""
+    kept = history.retained_messages(topic_log(spark, tables_dir), topic_config(spark, tables_dir))
+    return materialize(kept, "trimmed-log").select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
 # ---- streaming ingest --------------------------------------------------------------------
 def _ingest(spark, tables_dir, stores: tuple[str, ...]) -> dict[str, str]:
     """Run one bounded stream over the log that feeds all the given stores."""
