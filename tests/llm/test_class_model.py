@@ -28,7 +28,7 @@ def made_up_texts():
 @pytest.mark.parametrize("frequent", [m.FREQUENT_WORDS, 30])
 def test_scores_equal_a_plain_computation(spark, monkeypatch, frequent):
     monkeypatch.setattr(m, "FREQUENT_WORDS", frequent)
-    monkeypatch.setattr(m, "CLASSED_WORDS", 26)
+    monkeypatch.setattr(m, "CORE_WORDS", 26)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i if i else None, t, "x") for i, t in enumerate(texts)] + [(5, texts[5], "x")], "doc_id long, text string, count string")
     model = m.fit_classes(docs.filter("doc_id % 3 > 0"))
@@ -47,7 +47,7 @@ def test_scores_equal_a_plain_computation(spark, monkeypatch, frequent):
 
 
 def test_probabilities_of_all_next_words_sum_to_one(spark, monkeypatch):
-    monkeypatch.setattr(m, "CLASSED_WORDS", 5)
+    monkeypatch.setattr(m, "CORE_WORDS", 5)
     words = ["a", "b", "c", "d", "e", "f", "g"]
     docs = spark.createDataFrame([(0, "a b a b c d e f g a c"), (1, "b a")], "doc_id long, text string")
     model = m.fit_classes(docs)
@@ -56,6 +56,44 @@ def test_probabilities_of_all_next_words_sum_to_one(spark, monkeypatch):
     np.testing.assert_allclose((10.0**model.moves).sum(axis=1), 1)
 
 
+def test_words_beyond_the_most_frequent_have_classes_too(spark, monkeypatch):
+    pick = random.Random(4)
+    common = [[f"{kind}{i}" for i in range(300)] for kind in "nv"]
+    seldom = [[f"{kind}{i}" for i in range(300, 340)] for kind in "nv"]
+    texts = []
+    for i in range(3000):
+        words = [pick.choice(kind) for _ in range(10) for kind in common]
+        at = pick.randrange(10) * 2
+        texts.append(" ".join([*words[:at], seldom[0][i % 40], seldom[1][i // 40 % 40], *words[at + 2 :]]))
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # The same words in both orders, none next to another one in the training text.
+    asked = [" ".join(w for i in range(0, 40, 2) for w in (seldom[0][i], seldom[1][39 - i])), " ".join(seldom[0][::2] + seldom[1][1::2])]
+    asked += ["n300 unseen v301 v302", "unseen unseen"]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    scores = []
+    for frequent in (m.FREQUENT_WORDS, 30):
+        monkeypatch.setattr(m, "FREQUENT_WORDS", frequent)
+        scores.append({r.doc_id: r.score for r in m.score_texts(docs, m.fit_classes(training)).collect()})
+    assert scores[0][0] > scores[0][1] + 10
+    assert scores[0] == pytest.approx(scores[1])  # wherever the counts and classes are kept
+
+
+def test_joining_a_class_gains_what_the_text_gains():
+    pick = np.random.default_rng(1)
+    pairs = pick.poisson(pick.gamma(0.3, 3, (60, 60))).astype(float)
+    classes, words = np.append(np.arange(50) % 5, np.full(10, 5)), np.arange(50, 60)
+
+    def likelihood(classes):
+        table = np.eye(6)[classes].T @ pairs @ np.eye(6)[classes]
+        return sum((n * np.log(np.maximum(n, 1))).sum() * sign for n, sign in ((table, 1), (table.sum(0), -1), (table.sum(1), -1)))
+
+    member, itself = np.eye(6)[classes], np.diag(pairs)[words][:, None]
+    others = pairs - np.diag(np.diag(pairs))
+    got = m.join_gains(member.T @ pairs @ member, others[words] @ member, others[:, words].T @ member, itself)
+    want = np.array([[likelihood(np.where(np.arange(60) == word, kind, classes)) for kind in range(5)] for word in words])
+    np.testing.assert_allclose(got - got[:, :1], want - want[:, :1], atol=1e-6)
+
+
 def test_exchange_separates_words_that_alternate():
     pairs = np.zeros((9, 9))
     pairs[:5, 5:] = np.arange(1, 21).reshape(5, 4)
