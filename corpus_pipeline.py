@@ -23,10 +23,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, 4, 4)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of each group of near duplicates one row: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, as an id may be missing or stand twice.
+    """
+    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    # Structs compare field by field, so rows without an id come last.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row").alias("doc_id")
+    groups = simhash.near_duplicate_groups(rows.select(key, "text"), 4, 4)
+    kept = groups.filter("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -44,3 +44,14 @@ def test_each_stage_takes_effect(spark, tables):
     result = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in result.collect()} == set(left["benchmark"])
     assert result.filter(~F.col("round_trip")).count() == 0
+
+
+def test_one_row_stays_of_repeated_ones_and_rows_without_an_id_pass(spark):
+    pick = random.Random(3)
+    texts = [" ".join("".join(pick.choices("aeioulmnrst", k=6)) for _ in range(100)) for _ in range(5)]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (7, texts[3]), (None, texts[4]), (None, texts[4])]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, n_chars long")
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = corpus_pipeline.materialize(stage(spark, docs, ""), "stage")
+        left = sorted(((r.doc_id, r.text) for r in docs.collect()), key=lambda row: texts.index(row[1]))
+        assert left == [(1, texts[0]), (1, texts[1]), (None, texts[2]), (7, texts[3]), (None, texts[4])]
