@@ -17,8 +17,10 @@ from graphloom.session import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a quality score of at least 0.7."""
+    """Documents with a quality score of at least 0.7; all where the labels are too few to tell."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    if not model.calibrated:
+        return docs
     return quality.score_quality(docs, model).filter("quality_score >= 0.7").select(*docs.columns)
 
 

@@ -82,6 +82,11 @@ class QualityModel:
     outputs: np.ndarray
     shares: np.ndarray
 
+    @property
+    def calibrated(self) -> bool:
+        """Whether scores differ at all; without labels for the calibration each is 0.5."""
+        return len(self.outputs) > 0
+
     def waves(self, stats: np.ndarray) -> np.ndarray:
         random = np.random.default_rng(SEED)
         angles = random.normal(0, 1 / WIDTH, (len(STATISTICS), WAVES))
@@ -93,7 +98,7 @@ class QualityModel:
         return np.clip(self.waves(stats) @ self.weights, 0, 1)
 
     def score(self, stats: np.ndarray) -> np.ndarray:
-        if not len(self.outputs):
+        if not self.calibrated:
             return np.full(len(stats), 0.5)
         return np.interp(self.raw(stats), self.outputs, self.shares)
 

@@ -55,3 +55,10 @@ def test_one_row_stays_of_repeated_ones_and_rows_without_an_id_pass(spark):
         docs = corpus_pipeline.materialize(stage(spark, docs, ""), "stage")
         left = sorted(((r.doc_id, r.text) for r in docs.collect()), key=lambda row: texts.index(row[1]))
         assert left == [(1, texts[0]), (1, texts[1]), (None, texts[2]), (7, texts[3]), (None, texts[4])]
+
+
+@pytest.mark.parametrize("labelled", [0, 1])
+def test_all_documents_stay_without_enough_labels(spark, tables, labelled):
+    docs = spark.createDataFrame([(i, f"A plain sentence about thing {i}.") for i in range(5)] + [(None, None)], "doc_id long, text string")
+    folder = tables(spark, labels=spark.createDataFrame([(0, 1)][:labelled], "doc_id long, quality int"))
+    assert corpus_pipeline.keep_good_quality(spark, docs, folder).count() == 6
