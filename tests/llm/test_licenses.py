@@ -45,3 +45,26 @@ def test_notices_may_have_a_word_more_or_less(spark):
     ]
     got = licenses.scan_licenses(spark.createDataFrame([("", i, t) for i, t in enumerate(texts)], SCHEMA)).collect()
     assert {r.doc_id: r.labels for r in got} == {0: ["apache-2.0"], 1: ["mit"], 2: ["bsd"], 3: [], 4: ["mit"]}
+
+
+def test_creative_commons_licenses_are_told_apart_by_their_full_names(spark):
+    name = "This work is licensed under a Creative Commons Attribution{} International License."
+    texts = {
+        name.format(" 4.0"): ["cc-by"],
+        name.format("-ShareAlike 4.0"): ["cc-by-sa"],
+        name.format("-NonCommercial 4.0"): ["cc-by-nc"],
+        name.format("-NonCommercial-ShareAlike 4.0"): ["cc-by-nc-sa"],
+        name.format("-NonCommercial-NoDerivatives 4.0"): ["cc-by-nc-nd"],
+        "Creative Commons Attribution-NoDerivs 3.0 Unported": ["cc-by-nd"],
+        "Creative Commons and attribution": [],
+    }
+    got = licenses.scan_licenses(spark.createDataFrame([("", i, t) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(texts.values()))
+    assert not any(r.exact_labels for r in got)
+
+
+def test_notices_can_be_given_as_a_table(spark):
+    notices = spark.createDataFrame([("house", "For use within Our House, only!"), ("other", "some other words")], "label string, text string")
+    docs = spark.createDataFrame([("", 1, "x for use within our house only"), ("", 2, "released under the MIT license"), ("", 3, "cc by")], SCHEMA)
+    got = licenses.scan_licenses(docs, notices).collect()
+    assert {r.doc_id: (r.labels, r.n_words) for r in got} == {1: (["house"], 7), 2: ([], 5), 3: (["cc-by"], 2)}
