@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import archives, byte_pairs, class_model, decontamination, languages, licenses, passages, quality, simhash, vectors
+from graphloom.llm import archives, byte_pairs, class_model, decontamination, importance, languages, licenses
+from graphloom.llm import main_text, passages, quality, simhash, vector_codes, vectors
+from graphloom.session import materialize
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -130,3 +133,28 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with its number of links at a cosine of 0.9, its group, and whether it is the one kept."""
     groups = vectors.near_duplicate_groups(read_table(spark, tables_dir, "embeddings"), 0.9)
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector's code and error, the error of all vectors with its label, and the digest of the codebooks."""
+    rows = vector_codes.usable_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label"))
+    books = vector_codes.fit_codebooks(rows)
+    coded = vector_codes.encode_vectors(rows, books).select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error")
+    coded = materialize(coded, "codes")
+    sums = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(sums, coded["label"].eqNullSafe(sums["label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight and score by its likeness to the benchmark's texts, and the rank of the tenth drawn."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance.resample(docs, target, percent=10)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    pages = main_text.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
