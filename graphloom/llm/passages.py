@@ -1,7 +1,7 @@
 """Repeated passages: strings of a minimum length that occur in more than one place.
 
 Any string of that length holds exactly one *anchor*: the place in it whose
-ANCHOR_BYTES bytes have the smallest hash. Two equal strings have equal anchors, at
+bytes, of a smaller fixed number, have the smallest hash. Two equal strings have equal anchors, at
 the same distance from their start. So a text is cut into *stretches*, runs of
 neighbouring string starts with one anchor, and only stretches with equal anchor
 bytes need to be compared:
@@ -35,13 +35,15 @@ PLACE_BITS = np.uint64(24)
 PLACES = np.uint64((1 << 24) - 1)
 
 
-def remove_repeated(docs: DataFrame, least_bytes: int = 400) -> DataFrame:
+def remove_repeated(docs: DataFrame, least_bytes: int = 400, least_words: int = 0, anchor_bytes: int | None = None) -> DataFrame:
     """``docs`` with a column ``passages``: the repeated ranges of each text, and the bytes kept.
 
     ``removed`` has merged byte ranges [start, stop). They hold every byte covered by a
     string of ``least_bytes`` bytes that also starts elsewhere, in another text or in the
     same one, overlaps included; what counts is the text as given. ``kept`` are the other
-    bytes, in order. Strings never cross texts. Null and empty texts have no ranges and
+    bytes, in order. Passages with fewer than ``least_words`` words (between white space)
+    are left in the text. Shorter anchors (``anchor_bytes``, half a string if not given) make fewer and
+    longer stretches, of which more must be compared; they change no result. Strings never cross texts. Null and empty texts have no ranges and
     keep nothing. Rows are told apart by doc_id: repeated rows are copies of each other,
     and rows without an id are kept whole. A column ``passages`` in ``docs`` is replaced;
     all else stays.
@@ -49,17 +51,17 @@ def remove_repeated(docs: DataFrame, least_bytes: int = 400) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.drop("passages").withColumn("text", F.col("text").cast("string"))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    ranges = repeated_ranges(texts.filter("doc_id IS NOT NULL"), least_bytes)
+    ranges = repeated_ranges(texts.filter("doc_id IS NOT NULL"), least_bytes, anchor_bytes or least_bytes // 2)
     by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("passages"))
     kind = "struct<removed: array<struct<start: bigint, stop: bigint>>, kept: binary>"
     schema = docs.withColumn("passages", F.lit(None).cast(kind)).schema
-    return docs.join(by_doc, "doc_id", "left").select(*docs.columns, "passages").mapInArrow(_remove, schema)
+    return docs.join(by_doc, "doc_id", "left").select(*docs.columns, "passages").mapInArrow(_remover(least_bytes, least_words), schema)
 
 
-def repeated_ranges(texts: DataFrame, least_bytes: int) -> DataFrame:
+def repeated_ranges(texts: DataFrame, least_bytes: int, anchor_bytes: int) -> DataFrame:
     """Ranges (doc_id, start, stop) that together hold every repeated string of (doc_id, text)."""
     key = texts.select("doc_id").schema
-    found = materialize(texts.mapInArrow(_reader(least_bytes), _with(key, STRETCH)), "stretches")
+    found = materialize(texts.mapInArrow(_reader(least_bytes, anchor_bytes), _with(key, STRETCH)), "stretches")
     anchor, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "stretch")
     judged = (
         found.filter("NOT folded")
@@ -92,7 +94,7 @@ def _with(key: T.StructType, more: str) -> T.StructType:
     return T.StructType([*key.fields, *T.StructType.fromDDL(more).fields])
 
 
-def _reader(least: int):
+def _reader(least: int, anchor_bytes: int):
     """Gives the stretches of texts. Of equal ones that it meets together, all but the first are ``folded``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +104,7 @@ def _reader(least: int):
                 for first in range(int(offsets[a]), int(offsets[b]), PART_BYTES):
                     part = data[first : min(first + PART_BYTES + least - 1, offsets[b])]
                     bounds = np.clip(offsets[a : b + 1] - first, 0, len(part))
-                    row, start, starts, anchor, stretch = stretches(part, bounds, least)
+                    row, start, starts, anchor, stretch = stretches(part, bounds, least, anchor_bytes)
                     if not len(row):
                         continue
                     order = np.lexsort((stretch, anchor))
@@ -122,9 +124,8 @@ def _reader(least: int):
 STRETCH_COLUMNS = [field.split()[0] for field in STRETCH.split(", ")]
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+def stretches(data: np.ndarray, offsets: np.ndarray, least: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """Row, first start, number of starts, anchor hash and own hash of each stretch of a byte array."""
-    anchor_bytes = least // 2
     starts = len(data) - least + 1
     if starts < 1:
         return tuple(np.zeros(0, kind) for kind in (int, int, int, np.uint64, np.uint64))
@@ -275,16 +276,22 @@ def told_apart(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
     return found[:size]
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in small_batches(batches, "text"):
-        results = []
-        for text, ranges in zip(part.column("text"), part.column("passages").to_pylist(), strict=True):
-            text = (text.as_py() or "").encode()
-            removed = merged([(r["start"], min(r["stop"], len(text))) for r in ranges or []])
-            edges = [0, *(edge for pair in removed for edge in pair), len(text)]
-            kept = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)])
-            results.append({"removed": removed, "kept": kept})
-        yield part.set_column(part.schema.get_field_index("passages"), "passages", pa.array(results, PASSAGES))
+def _remover(least: int, least_words: int):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(batches, "text"):
+            results = []
+            for text, ranges in zip(part.column("text"), part.column("passages").to_pylist(), strict=True):
+                text = (text.as_py() or "").encode()
+                # Runs of neighbouring starts are one passage each; passages that only touch are two.
+                runs = merged([(r["start"], min(r["stop"], len(text)) - least + 1) for r in ranges or []])
+                whole = [(a, b + least - 1) for a, b in runs]
+                removed = merged([(a, b) for a, b in whole if not least_words or len(text[a:b].split()) >= least_words])
+                edges = [0, *(edge for pair in removed for edge in pair), len(text)]
+                kept = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)])
+                results.append({"removed": removed, "kept": kept})
+            yield part.set_column(part.schema.get_field_index("passages"), "passages", pa.array(results, PASSAGES))
+
+    return remove
 
 
 PASSAGES = pa.struct(

@@ -42,15 +42,22 @@ def test_removed_ranges_equal_a_count_of_all_strings(spark, monkeypatch):
     texts = made_up_texts()
     frame = spark.createDataFrame([("old", i, t) for i, t in enumerate(texts)], SCHEMA).repartition(5)
     want = list(direct(texts, 40))
-    for sorted_bytes, part_bytes in ((passages.SORTED_BYTES, passages.PART_BYTES), (500, 300)):
+    for sorted_bytes, part_bytes, anchor_bytes in ((passages.SORTED_BYTES, passages.PART_BYTES, None), (500, 300, 10)):
         monkeypatch.setattr(passages, "SORTED_BYTES", sorted_bytes)
         monkeypatch.setattr(passages, "PART_BYTES", part_bytes)
-        rows = {r.doc_id: r.passages for r in passages.remove_repeated(frame, 40).collect()}
+        rows = {r.doc_id: r.passages for r in passages.remove_repeated(frame, 40, anchor_bytes=anchor_bytes).collect()}
         assert len(rows) == len(texts)
         for i, (removed, kept) in enumerate(want):
             assert ([tuple(x) for x in rows[i].removed], bytes(rows[i].kept)) == (removed, kept), (i, texts[i])
 
 
+def test_short_passages_may_stay(spark):
+    many, few = "ab cd ef gh ij kl " * 3, "abcdefghijklmnopqrstuvwxyz0123456789 and so on"
+    frame = spark.createDataFrame([("", i, f"{i}{many}{i}{few}{i}") for i in range(2)], SCHEMA)
+    kept = {r.doc_id: bytes(r.passages.kept) for r in passages.remove_repeated(frame, 40, least_words=10).collect()}
+    assert kept == {i: f"{i}{i}{few}{i}".encode() for i in range(2)}
+
+
 def test_suffix_order_and_common_prefixes():
     pick = np.random.default_rng(1)
     for letters in (1, 2, 5):

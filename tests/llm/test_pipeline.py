@@ -15,6 +15,8 @@ def test_each_stage_takes_effect(spark, tables):
     pick = random.Random(1)
     words = lambda n: " ".join("".join(pick.choices("aeioulmnrst", k=pick.randrange(2, 9))) for _ in range(n))
     passage, question = words(120), words(30)
+    short_words = " ".join("".join(pick.choices("aeioulmnrst", k=4)) for _ in range(55))
+    shared_line = words(40)
     good = [(i, "\n".join(words(pick.randrange(20, 150)) for _ in range(1 + i % 4)), "en", "web", 0) for i in range(60)]
     bad = [(100 + i, "!! ".join(["BUY"] * 200), "en", "web", 0) for i in range(60)]
     special = [
@@ -22,6 +24,8 @@ def test_each_stage_takes_effect(spark, tables):
         (201, words(60) + "\n" + passage + "\n" + words(60), "en", "web", 0),
         (202, words(60) + "\n" + passage + "\n" + words(60), "en", "web", 0),
         (203, words(60) + " " + question, "en", "web", 0),
+        (205, "\n".join([words(60), short_words, shared_line]), "en", "web", 0),
+        (206, "\n".join([words(60), shared_line, short_words, words(10)]), "en", "web", 0),
         (204, None, None, None, None),
     ]
     labels = [(i, 1) for i in range(0, 60)] + [(100 + i, 0) for i in range(60)]
@@ -40,6 +44,9 @@ def test_each_stage_takes_effect(spark, tables):
     assert set(range(60)) <= set(left["quality"]) and not set(range(100, 160)) & set(left["quality"])
     assert 3 in left["near_duplicates"] and 200 not in left["near_duplicates"]
     assert passage in left["near_duplicates"][201] and passage not in left["repeated_passages"][201]
+    for i in (205, 206):
+        assert short_words in left["near_duplicates"][i] and short_words not in left["repeated_passages"][i]
+        assert shared_line in left["repeated_passages"][i]
     assert 203 in left["repeated_passages"] and 203 not in left["benchmark"]
     result = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in result.collect()} == set(left["benchmark"])
