@@ -26,15 +26,17 @@ from pyspark.sql import functions as F
 from graphloom.functions.ids import error_id, file_id
 from graphloom.functions.sql_text import CORPUS_CTE, uuid5_sql
 from graphloom.functions.text import lf_line_count, splitlines_count
-from graphloom.plans import discovery, events, history, replay, store
+from graphloom.plans import discovery, events, history, impact, reconcile, replay, store
 from graphloom.plans.graph import Graph, run_totals
 from graphloom.plans.graph import callee_counts as count_callees
-from graphloom.plans.publish import DEFAULT_SCHEMA_VERSION, graph_messages, publish_to_folder
+from graphloom.plans.publish import (
+    DEFAULT_SCHEMA_VERSION, graph_messages, log_ends, publication_report, publish_to_folder, write_kafka,
+)
 from graphloom.schemas import EDGES_TOPIC, ERRORS_TOPIC, METADATA_TOPIC, NODES_TOPIC
 from graphloom.session import materialize, scratch_path
 from graphloom.sources import sinks
 from graphloom.sources.corpus import normalize_corpus_paths as _normalize, normalized_path, read_corpus
-from graphloom.sources.topics import read_topic_log as _read_log, stream_topic_log
+from graphloom.sources.topics import read_kafka, read_topic_log as _read_log, stream_topic_log
 from graphloom.streaming import ingest
 
 log = logging.getLogger(__name__)
@@ -45,6 +47,7 @@ def _report(line: str) -> None:
     print(line)
     log.info(line)
 
+KAFKA_SERVERS_KEY = "spark.graphloom.kafkaServers"
 RUN_TIME_KEY = "spark.graphloom.runTime"
 # Log files read per micro-batch by the ingest jobs, which bounds the size of one batch.
 MAX_FILES_PER_TRIGGER = 64
@@ -234,6 +237,11 @@ def validate_graph(spark, tables_dir):
     return graph(spark, tables_dir, with_code=False).validate()
 
 
+def change_impact(spark, tables_dir):
+    """Per function: how many functions call it, directly or through others, and from how many files."""
+    return impact.change_impact(graph(spark, tables_dir, with_code=False))
+
+
 def dry_run_extraction(spark, tables_dir):
     """Parse every selected file without publishing; log the run totals."""
     files = materialize(graph(spark, tables_dir, persist=False, with_code=False).dry_run(), "dry-run")
@@ -259,6 +267,26 @@ def publish_graph_events(spark, tables_dir):
     return _published(spark, path)
 
 
+def publish_to_topics(spark, tables_dir):
+    """Publish every selected file onto the existing log; end offsets per topic confirm that all messages arrived.
+
+    With the setting spark.graphloom.kafkaServers the messages go to that broker,
+    else to a topic folder that continues the log.
+    """
+    messages = graph_messages(graph(spark, tables_dir), schema_version(spark)).drop("file_path")
+    servers = spark.conf.get(KAFKA_SERVERS_KEY, None)
+    if servers:
+        log_now = lambda: read_kafka(spark, servers, ingest.TOPICS)
+        before = materialize(log_ends(log_now()).withColumn("offset", F.col("end") - 1), "ends")
+        write_kafka(messages, servers)
+        return publication_report(before, log_now(), messages)
+    old, path = topic_log(spark, tables_dir), scratch_path(spark, "topics")
+    publish_to_folder(messages, path, topic_config(spark, tables_dir), run_time(spark), old)
+    _report(f"published to {path}")
+    sent = _read_log(spark, path)
+    return publication_report(old, old.unionByName(sent), sent)
+
+
 def replay_changed_files(spark, tables_dir):
     """Re-extract and re-publish exactly the requested files that exist in the corpus."""
     c = corpus(spark, tables_dir)
@@ -372,47 +400,44 @@ def apply_topic_retention(spark, tables_dir):
 
 
 # ---- streaming ingest --------------------------------------------------------------------
-def _ingest(spark, tables_dir, stores: tuple[str, ...]) -> dict[str, str]:
-    """Run one bounded stream over the log that feeds all the given stores."""
-    dirs = {s: scratch_path(spark, f"store-{s}") for s in stores}
-    ckpt = scratch_path(spark, "store-ckpt")
-    topics = [ingest.STORES[s][0] for s in stores]
-    stream = stream_topic_log(spark, _table(tables_dir, "topic_log"), topics, MAX_FILES_PER_TRIGGER)
-    ingest.run_ingest(stream, dirs, None, ckpt)
-    return dirs
+def _ingest(spark, tables_dir, topics: list[str]) -> str:
+    """Run the ingest over the log once, for the given topics; returns the service's folder."""
+    folder = scratch_path(spark, "stores")
+    ingest.run_ingest(stream_topic_log(spark, _table(tables_dir, "topic_log"), topics, MAX_FILES_PER_TRIGGER), folder)
+    return folder
 
 
 def ingest_graph_nodes(spark, tables_dir):
     """Stream the node topic into the node store and return its table."""
-    dirs = _ingest(spark, tables_dir, ("nodes",))
-    return ingest.read_store(spark, "nodes", dirs["nodes"])
+    return ingest.read_store(spark, _ingest(spark, tables_dir, [NODES_TOPIC]), "nodes")
 
 
 def ingest_graph_edges(spark, tables_dir):
     """Stream nodes and edges into their stores and return the resolved edge table."""
-    dirs = _ingest(spark, tables_dir, ("nodes", "edges"))
-    return ingest.read_store(spark, "edges", dirs["edges"], nodes_dir=dirs["nodes"])
+    return ingest.read_store(spark, _ingest(spark, tables_dir, [NODES_TOPIC, EDGES_TOPIC]), "edges")
 
 
 def ingest_metadata(spark, tables_dir):
     """Stream the metadata topic into the metadata store and return its table."""
-    dirs = _ingest(spark, tables_dir, ("metadata",))
-    return ingest.read_store(spark, "metadata", dirs["metadata"])
+    return ingest.read_store(spark, _ingest(spark, tables_dir, [METADATA_TOPIC]), "metadata")
 
 
 def resume_metadata_ingest(spark, tables_dir):
     """Stop and restart the metadata ingest on one checkpoint; the table is unchanged by it."""
-    table, ckpt = scratch_path(spark, "store-metadata"), scratch_path(spark, "store-metadata-ckpt")
-    path = _table(tables_dir, "topic_log")
+    folder, path = scratch_path(spark, "stores"), _table(tables_dir, "topic_log")
     for _ in range(2):
-        ingest.run_ingest(stream_topic_log(spark, path, [METADATA_TOPIC], 1), "metadata", table, ckpt)
-    return ingest.read_store(spark, "metadata", table)
+        ingest.run_ingest(stream_topic_log(spark, path, [METADATA_TOPIC], 1), folder)
+    return ingest.read_store(spark, folder, "metadata")
 
 
 def ingest_progress(spark, tables_dir):
     """Per micro-batch of the metadata ingest: records, quarantined, highest offset, advance."""
-    dirs = _ingest(spark, tables_dir, ("metadata",))
-    return ingest.read_progress(spark, dirs["metadata"])
+    return ingest.read_progress(spark, _ingest(spark, tables_dir, [METADATA_TOPIC]), METADATA_TOPIC)
+
+
+def continuous_ingest(spark, tables_dir):
+    """Stream all topics into the four stores; per topic, the records read, quarantined, stored and pending."""
+    return ingest.ingest_report(spark, _ingest(spark, tables_dir, ingest.TOPICS))
 
 
 # ---- store reports (stores built from the whole log) -------------------------------------
@@ -529,6 +554,17 @@ def changed_files(spark, tables_dir):
     return replay.changed_files(corpus(spark, tables_dir), _metadata(spark, tables_dir))
 
 
+def reconcile_graph(spark, tables_dir):
+    """Per file what the corpus adds to, keeps in and removes from the stored graph; writes the stores that result."""
+    raw = topic_log(spark, tables_dir)
+    nodes = materialize(_nodes(spark, tables_dir), "stored-nodes")
+    edges = materialize(store.edge_store(raw, nodes), "stored-edges")
+    merged = reconcile.reconcile(graph(spark, tables_dir), corpus(spark, tables_dir), nodes, edges, schema_version(spark))
+    for name, table in (("nodes", merged.nodes), ("edges", merged.edges)):
+        _report(f"reconciled {name}: {table.inputFiles()[0].rsplit('/', 1)[0] if table.inputFiles() else 'none'}")
+    return merged.files
+
+
 def replay_audit(spark, tables_dir):
     """Per replayed file: store state before its first request and now, with verdicts."""
     return replay.replay_audit(topic_log(spark, tables_dir), replay_requests(spark, tables_dir))

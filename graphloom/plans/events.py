@@ -132,16 +132,42 @@ def with_faults(raw: DataFrame) -> DataFrame:
     file_path).
     """
     text = value_text(F.col("value"))
-    has_id = json_text(F.col("_e.id")).isNotNull() & (
-        (F.col("topic") != METADATA_TOPIC) | F.col("_e.file_path").isNotNull()
-    )
-    reason = (
+    reason = _fault(F.col("_e"), json_text(F.col("_e.id")))
+    return raw.select("*", json_object_row(text, ID_ONLY).alias("_e")).withColumn("reason", reason).drop("_e")
+
+
+def _fault(parsed: Column, id_text: Column) -> Column:
+    """Why no store takes a message, from its parsed fields; null for good ones."""
+    has_id = id_text.isNotNull() & ((F.col("topic") != METADATA_TOPIC) | parsed["file_path"].isNotNull())
+    return (
         F.when(F.col("key").isNull(), "null_key")
         .when(has_id, None)
-        .when(F.col("_e").isNull(), "bad_json")
+        .when(parsed.isNull(), "bad_json")
         .otherwise("missing_id")
     )
-    return raw.select("*", json_object_row(text, ID_ONLY).alias("_e")).withColumn("reason", reason).drop("_e")
+
+
+def decoded_events(raw: DataFrame) -> DataFrame:
+    """The messages of all event topics, each parsed once: the fields of every kind of event, and ``reason``.
+
+    ``reason`` tells why no store takes a message, as in ``with_faults``. Bad messages
+    have no fields but ``key_text`` and ``value_text``, which good ones lack.
+    """
+    fields = {f.name: f.dataType for schema in EVENT_SCHEMAS.values() for f in schema}
+    as_sent = T.StructType([T.StructField(n, T.VariantType() if n == "id" else kind) for n, kind in fields.items()])
+    parsed = raw.filter(F.col("topic").isin(*EVENT_SCHEMAS)).select(
+        "topic", "partition", "offset", "timestamp", "key", "value",
+        json_object_row(value_text(F.col("value")), as_sent).alias("_e"),
+    ).withColumn("_id", json_text(F.col("_e.id")))
+    judged = parsed.withColumn("reason", _fault(F.col("_e"), F.col("_id")))
+    good = F.col("reason").isNull()
+    columns = []
+    for name in fields:
+        value = F.col("_id") if name == "id" else F.col(f"_e.{name}")
+        columns.append(F.when(good, F.try_to_timestamp(value) if name in TIME_FIELDS else value).alias(name))
+    callee = F.when(good & (F.col("topic") == EDGES_TOPIC), F.col("_e.properties")["callee"]).alias("callee")
+    texts = [F.when(~good, lenient_text(F.col(name))).alias(f"{name}_text") for name in ("key", "value")]
+    return judged.select("topic", "partition", "offset", "timestamp", *columns, callee, *texts, "reason")
 
 
 def bad_events(raw: DataFrame) -> DataFrame:

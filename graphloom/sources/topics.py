@@ -41,10 +41,11 @@ def stream_topic_log(
     """The same topic folder as a stream, from the earliest record.
 
     Files are the unit of progress: every file is read exactly once, in
-    micro-batches of at most ``max_files_per_trigger`` files.
+    micro-batches of at most ``max_files_per_trigger`` files. Files that retention has
+    removed before they were read are passed over.
     """
     folder, name = _folder_and_glob(spark, path)
-    reader = spark.readStream.schema(TOPIC_LOG)
+    reader = spark.readStream.schema(TOPIC_LOG).option("ignoreMissingFiles", "true")
     if name:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
@@ -66,3 +67,14 @@ def stream_kafka(spark: SparkSession, servers: str, topics: list[str]) -> DataFr
         .option("failOnDataLoss", "false")
         .load()
     )
+
+
+def read_kafka(spark: SparkSession, servers: str, topics: list[str]) -> DataFrame:
+    """Bounded read of Kafka topics from the earliest to the latest offset."""
+    return (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", ",".join(topics))
+        .option("failOnDataLoss", "false")
+        .load()
+    )

@@ -1,10 +1,10 @@
-"""Command line: keep the node, edge and metadata stores current from an event log.
+"""Command line: keep the node, edge, metadata and error stores current from an event log.
 
     python -m graphloom.streaming SOURCE STORES_DIR [--kafka] [--once] [--every "10 seconds"]
 
 SOURCE is a topic folder or, with ``--kafka``, the addresses of Kafka servers. The
-stores are the folders ``nodes``, ``edges`` and ``metadata`` below STORES_DIR, beside
-the stream's checkpoint: a later start goes on where the last one stopped.
+stores and the dead letters are written below STORES_DIR, beside the stream's checkpoint: a
+later start goes on where the last one stopped. A bounded run (``--once``) ends with a report.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from graphloom.sources.topics import stream_kafka, stream_topic_log
-from graphloom.streaming.ingest import STORES, start_ingest
+from graphloom.streaming.ingest import TOPICS, ingest_report, start_ingest
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,11 +26,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--every", default="10 seconds", help="time between micro-batches")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("graphloom-ingest").getOrCreate()
-    topics = [topic for topic, _, _ in STORES.values()]
     read = stream_kafka if args.kafka else stream_topic_log
-    tables = {store: f"{args.stores_dir}/{store}" for store in STORES}
-    checkpoint = f"{args.stores_dir}/checkpoint"
-    start_ingest(read(spark, args.source, topics), tables, None, checkpoint, args.once, args.every).awaitTermination()
+    start_ingest(read(spark, args.source, TOPICS), args.stores_dir, args.once, args.every).awaitTermination()
+    if args.once:
+        ingest_report(spark, args.stores_dir).show(truncate=False)
 
 
 if __name__ == "__main__":

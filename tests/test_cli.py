@@ -21,11 +21,11 @@ def test_ingest_command_fills_the_stores_and_goes_on(spark, tmp_path):
     log, stores = str(tmp_path / "log"), str(tmp_path / "stores")
     append_file(spark, log, [("cpg-nodes", 0, 0, "n1", node(1)), ("cpg-edges", 0, 0, "e1", edge(1, 1, 2))])
     ingest_command([log, stores, "--once"])
-    assert read_store(spark, "edges", f"{stores}/edges", f"{stores}/nodes").count() == 0
+    assert read_store(spark, stores, "edges").count() == 0
     append_file(spark, log, [("cpg-nodes", 0, 1, "n2", node(2))])
     ingest_command([log, stores, "--once"])
-    assert {r.id for r in read_store(spark, "nodes", f"{stores}/nodes").collect()} == {"n1", "n2"}
-    assert [r.id for r in read_store(spark, "edges", f"{stores}/edges", f"{stores}/nodes").collect()] == ["e1"]
+    assert {r.id for r in read_store(spark, stores, "nodes").collect()} == {"n1", "n2"}
+    assert [r.id for r in read_store(spark, stores, "edges").collect()] == ["e1"]
 
 
 def test_a_cluster_needs_a_shared_work_folder():

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from graphloom.plans import store
+from graphloom.plans import events, store
 from graphloom.schemas import TOPIC_LOG
 from graphloom.sources.topics import stream_topic_log
 from graphloom.streaming import ingest
@@ -33,50 +33,48 @@ def append_file(spark, folder, rows):
 
 
 def test_stream_equals_batch_and_resumes(spark, tmp_path):
-    folder, table, ckpt = str(tmp_path / "log"), str(tmp_path / "nodes"), str(tmp_path / "ckpt")
+    folder, table = str(tmp_path / "log"), str(tmp_path / "stores")
     append_file(spark, folder, [("cpg-nodes", 0, 0, "n1", node(1)), ("cpg-nodes", 0, 1, "n2", node(2))])
     append_file(spark, folder, [("cpg-nodes", 0, 2, "n1", node(1, "z")), ("cpg-nodes", 0, 3, None, node(3))])
-    ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-nodes"], 1), "nodes", table, ckpt)
-    first = ingest.read_store(spark, "nodes", table)
+    ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-nodes"], 1), table)
+    first = ingest.read_store(spark, table, "nodes")
     batch = store.node_store(spark.read.parquet(folder))
     assert sorted(first.collect()) == sorted(batch.collect())
-    progress = ingest.read_progress(spark, table).collect()
+    progress = ingest.read_progress(spark, table, "cpg-nodes").orderBy("batch_id").collect()
     assert [r.records for r in progress] == [2, 2] and progress[1].bad_records == 1
 
     # Restart on the same checkpoint after new records arrive: only they are read.
     append_file(spark, folder, [("cpg-nodes", 1, 0, "n4", node(4))])
-    ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-nodes"], 1), "nodes", table, ckpt)
-    progress = ingest.read_progress(spark, table).orderBy("batch_id").collect()
+    ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-nodes"], 1), table)
+    progress = ingest.read_progress(spark, table, "cpg-nodes").orderBy("batch_id").collect()
     assert [r.records for r in progress] == [2, 2, 1]
-    final = {r.id: r.code for r in ingest.read_store(spark, "nodes", table).collect()}
+    final = {r.id: r.code for r in ingest.read_store(spark, table, "nodes").collect()}
     assert final == {"n1": "z", "n2": "x", "n4": "x"}
     assert [r.reason for r in ingest.read_quarantine(spark, table).collect()] == ["null_key"]
 
 
 def test_rewriting_a_batch_changes_nothing(spark, tmp_path):
-    folder, table = str(tmp_path / "log"), str(tmp_path / "nodes")
+    folder, table = str(tmp_path / "log"), str(tmp_path / "stores")
     append_file(spark, folder, [("cpg-nodes", 0, 0, "n1", node(1)), ("cpg-nodes", 0, 1, "n1", node(1, "q"))])
-    sink = ingest.StoreSink("nodes", table)
+    sink = ingest.EventSink(table)
     raw = spark.read.parquet(folder)
     sink(raw, 0)
-    once = sorted(ingest.read_store(spark, "nodes", table).collect())
+    once = sorted(ingest.read_store(spark, table, "nodes").collect())
     sink(raw, 0)  # a replayed, uncommitted batch writes the same folder again
-    assert sorted(ingest.read_store(spark, "nodes", table).collect()) == once
-    assert spark.read.parquet(f"{table}/rows").count() == 1
+    assert sorted(ingest.read_store(spark, table, "nodes").collect()) == once
+    assert ingest.read_events(spark, table).count() == 2
 
 
 def test_edge_before_its_nodes_is_held_then_resolved(spark, tmp_path):
-    folder = str(tmp_path / "log")
-    nodes_t, edges_t = str(tmp_path / "nodes"), str(tmp_path / "edges")
-    nodes_c, edges_c = str(tmp_path / "nc"), str(tmp_path / "ec")
+    folder, table = str(tmp_path / "log"), str(tmp_path / "stores")
     append_file(spark, folder, [("cpg-edges", 0, 0, "e1", edge(1, 1, 2)), ("cpg-nodes", 0, 0, "n1", node(1))])
 
     def run():
-        ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-nodes"]), "nodes", nodes_t, nodes_c)
-        ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-edges"]), "edges", edges_t, edges_c)
-        return ingest.read_store(spark, "edges", edges_t, nodes_dir=nodes_t)
+        ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-nodes", "cpg-edges"]), table)
+        return ingest.read_store(spark, table, "edges")
 
     assert run().count() == 0
+    assert [(r.id, r.missing_source, r.missing_target) for r in ingest.read_pending(spark, table).collect()] == [("e1", False, True)]
     pending = store.pending_edges(spark.read.parquet(folder), F.lit(T0 + dt.timedelta(hours=1)))
     assert [r.id for r in pending.collect()] == ["e1"]
     append_file(spark, folder, [("cpg-nodes", 0, 1, "n2", node(2))])
@@ -97,32 +95,35 @@ def test_bad_records_do_not_stop_the_stream(spark, tmp_path):
     assert got == [("cpg-metadata", "missing_id"), ("cpg-nodes", "bad_json")]
 
 
-def test_compaction_keeps_the_table(spark, tmp_path):
-    folder, table, ckpt = str(tmp_path / "log"), str(tmp_path / "nodes"), str(tmp_path / "ckpt")
-    append_file(spark, folder, [("cpg-nodes", 0, 0, "n1", node(1)), ("cpg-nodes", 0, 1, "n2", node(2))])
-    append_file(spark, folder, [("cpg-nodes", 0, 2, "n1", node(1, "z"))])
-    ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-nodes"], 1), "nodes", table, ckpt)
-    before = sorted(ingest.read_store(spark, "nodes", table).collect())
-    assert ingest.compact_store(spark, "nodes", table) == 1
-    assert sorted(ingest.read_store(spark, "nodes", table).collect()) == before
-    # Batches after the snapshot are merged on read, and a second compaction covers them.
-    append_file(spark, folder, [("cpg-nodes", 0, 3, "n2", node(2, "w"))])
-    ingest.run_ingest(stream_topic_log(spark, folder, ["cpg-nodes"], 1), "nodes", table, ckpt)
-    want = {"n1": "z", "n2": "w"}
-    assert {r.id: r.code for r in ingest.read_store(spark, "nodes", table).collect()} == want
-    assert ingest.compact_store(spark, "nodes", table) == 2
-    assert {r.id: r.code for r in ingest.read_store(spark, "nodes", table).collect()} == want
-
-
-def test_one_stream_feeds_nodes_and_edges(spark, tmp_path):
-    folder = str(tmp_path / "log")
-    dirs = {"nodes": str(tmp_path / "nodes"), "edges": str(tmp_path / "edges")}
-    append_file(spark, folder, [
-        ("cpg-edges", 0, 0, "e1", edge(1, 1, 2)), ("cpg-nodes", 0, 0, "n1", node(1)),
-        ("cpg-nodes", 0, 1, "n2", node(2)), ("cpg-edges", 0, 1, "e2", edge(2, 2, 9)),
-    ])
-    stream = stream_topic_log(spark, folder, ["cpg-nodes", "cpg-edges"])
-    ingest.run_ingest(stream, dirs, None, str(tmp_path / "ckpt"))
-    assert sorted(r.id for r in ingest.read_store(spark, "nodes", dirs["nodes"]).collect()) == ["n1", "n2"]
-    edges = ingest.read_store(spark, "edges", dirs["edges"], nodes_dir=dirs["nodes"]).collect()
-    assert [r.id for r in edges] == ["e1"]
+def test_stops_and_batch_sizes_change_nothing(spark, data_dir, tmp_path):
+    """The whole log in one batch, in several, and with a stop after each file, against the stores built in batch."""
+    raw = spark.read.parquet(f"{data_dir}/odd/topic_log.parquet")
+    log, part = str(tmp_path / "log"), str(tmp_path / "part")
+    raw.repartition(5).write.parquet(log)
+    reports = []
+    for name, files in (("one", None), ("some", 2)):
+        ingest.run_ingest(stream_topic_log(spark, log, ingest.TOPICS, files), str(tmp_path / name))
+        reports.append(sorted(ingest.ingest_report(spark, str(tmp_path / name)).collect()))
+    for some in raw.repartition(3).randomSplit([1.0, 1.0, 1.0], seed=5):
+        some.write.mode("append").parquet(part)
+        ingest.run_ingest(stream_topic_log(spark, part, ingest.TOPICS, 1), str(tmp_path / "stopped"))
+    reports.append(sorted(ingest.ingest_report(spark, str(tmp_path / "stopped")).collect()))
+    assert reports[0] == reports[1] == reports[2]
+
+    nodes = store.node_store(raw)
+    errors = events.good_events(raw, "cpg-errors").select("id").distinct()
+    tables = {"cpg-nodes": nodes, "cpg-edges": store.edge_store(raw, nodes), "cpg-metadata": store.metadata_store(raw), "cpg-errors": errors}
+    for row in reports[0]:
+        of_topic = raw.filter(F.col("topic") == row.topic)
+        assert (row.records, row.quarantined) == (of_topic.count(), events.bad_events(of_topic).count())
+        assert row.stored == tables[row.topic].count()
+        pending = store.latest_edges(raw).count() - row.stored if row.topic == "cpg-edges" else 0
+        assert row.pending == pending
+    for name, topic in (("nodes", "cpg-nodes"), ("edges", "cpg-edges"), ("metadata", "cpg-metadata")):
+        same = lambda df: sorted(map(str, df.collect()))
+        assert same(ingest.read_store(spark, str(tmp_path / "stopped"), name)) == same(tables[topic])
+
+
+def test_a_batch_parses_each_message_once(spark):
+    plan = events.decoded_events(spark.createDataFrame([], TOPIC_LOG))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
