@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from graphloom.functions.ids import error_id, file_id
 from graphloom.functions.sql_text import CORPUS_CTE, uuid5_sql
 from graphloom.functions.text import lf_line_count, splitlines_count
-from graphloom.plans import discovery, events, history, impact, reconcile, replay, store
+from graphloom.plans import discovery, events, history, impact, layers, lineage, reconcile, replay, store
 from graphloom.plans.graph import Graph, run_totals
 from graphloom.plans.graph import callee_counts as count_callees
 from graphloom.plans.publish import (
@@ -242,6 +242,17 @@ def change_impact(spark, tables_dir):
     return impact.change_impact(graph(spark, tables_dir, with_code=False))
 
 
+def duplicate_functions(spark, tables_dir):
+    """Functions that were copied within the corpus, also with other names, in groups."""
+    found = Graph.extract(corpus(spark, tables_dir), with_code=False, with_copies=True)
+    return found.duplicate_functions()
+
+
+def import_layers(spark, tables_dir):
+    """Per file: how many files it imports, its layer in the order of imports, and the size of its import cycle."""
+    return layers.import_layers(corpus(spark, tables_dir))
+
+
 def dry_run_extraction(spark, tables_dir):
     """Parse every selected file without publishing; log the run totals."""
     files = materialize(graph(spark, tables_dir, persist=False, with_code=False).dry_run(), "dry-run")
@@ -393,6 +404,21 @@ def graph_change_history(spark, tables_dir):
     return history.graph_change_history(topic_log(spark, tables_dir))
 
 
+def node_lineage(spark, tables_dir):
+    """Per publication of a file after its first: nodes found again, added and removed; writes the lineage of each node."""
+    return lineage.node_lineage(topic_log(spark, tables_dir)).publications
+
+
+def moved_files(spark, tables_dir):
+    """Per file that left the corpus: the new file that is most like it, if it is at least half alike."""
+    files, g = corpus(spark, tables_dir), graph(spark, tables_dir, with_code=False)
+    paths = files.select(normalized_path(F.col("relative_path")).alias("file_path"))
+    stored = _written_nodes(spark, tables_dir, "file_path", "ast_path", "event_time")
+    left_behind = store.stale_nodes(stored, topic_log(spark, tables_dir)).select("id")
+    gone = stored.filter("file_path IS NOT NULL").join(paths, "file_path", "left_anti").join(left_behind, "id", "left_anti")
+    return lineage.moved_files(gone, g.node_rows.join(stored.select("file_path").distinct(), "file_path", "left_anti"))
+
+
 def apply_topic_retention(spark, tables_dir):
     """Write the log trimmed by each topic's retention setting; return the messages that stay."""
     kept = history.retained_messages(topic_log(spark, tables_dir), topic_config(spark, tables_dir))

@@ -84,7 +84,7 @@ def selected_texts(corpus: DataFrame, limit: int = 0, files: DataFrame | list[st
     )
 
 
-def parse_files(texts: DataFrame, with_code: bool = True) -> DataFrame:
+def parse_files(texts: DataFrame, with_code: bool = True, with_copies: bool = False) -> DataFrame:
     """The raw syntax table (node, file and error rows) of a ``selected_texts`` frame.
 
     Parsing is CPU-bound and cannot be split inside a file, so the files are first
@@ -96,7 +96,7 @@ def parse_files(texts: DataFrame, with_code: bool = True) -> DataFrame:
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = texts.select("file_path", "text", "size_bytes", "sha256", "num_lines").repartition(parts, "file_path")
     return spread.mapInArrow(
-        partial(extract_batches, with_code=with_code), SYNTAX_SCHEMA
+        partial(extract_batches, with_code=with_code, with_copies=with_copies), SYNTAX_SCHEMA
     )
 
 
@@ -120,8 +120,9 @@ class Graph:
         with_code: bool = True,
         at: dt.datetime | str | None = None,
         persist: bool = True,
+        with_copies: bool = False,
     ) -> "Graph":
-        raw = parse_files(selected_texts(corpus, limit, files), with_code)
+        raw = parse_files(selected_texts(corpus, limit, files), with_code, with_copies)
         if persist:
             raw = materialize(raw, "syntax")
         return cls(raw, run_time_column(at))
@@ -182,6 +183,17 @@ class Graph:
             F.col("seq").alias("def_seq"),
         )
 
+    def duplicate_functions(self) -> DataFrame:
+        """Functions with at least one copy, renamed or not; needs a graph extracted ``with_copies``.
+
+        ``group_id`` is the lowest id among a function and its copies.
+        """
+        functions = self.node_rows.filter("fingerprint IS NOT NULL").select(
+            "id", "file_path", F.col("prop_value").alias("name"), "fingerprint", F.col("inner_nodes").alias("nodes")
+        )
+        groups = functions.groupBy("fingerprint").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("copies"))
+        return functions.join(groups.filter("copies > 1"), "fingerprint").select("id", "file_path", "name", "group_id", "copies", "nodes")
+
     # ---- files -------------------------------------------------------------
     def parsed_files(self) -> DataFrame:
         """One row per parsed file: file_path, size_bytes, sha256, num_lines, nodes."""
