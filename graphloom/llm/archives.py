@@ -9,6 +9,7 @@ wants. Packages lie in the shared work folder; the file system is that of its ad
 from __future__ import annotations
 
 import gzip
+import hashlib
 import struct
 import uuid
 import zipfile
@@ -140,7 +141,8 @@ def members(file) -> dict[str, tuple[int, int]]:
 def read_pages(packages: DataFrame) -> DataFrame:
     """The records of packages: page_id, record_type, refers_to, payload_bytes, payload_digest and payload.
 
-    ``payload`` is null for revisits, whose size and digest are those of the response.
+    Size and digest of a response are those of the bytes read; it fails if its record says
+    otherwise. ``payload`` is null for revisits, whose records hold both for the response.
     """
     ship_package(packages.sparkSession)
 
@@ -198,11 +200,14 @@ def parsed(content: bytes) -> dict:
     number = lambda name: int(fields[name][len(PAGE) + 1 : -1] or -1) if name in fields else None
     page_id = number("WARC-Record-ID") if fields["WARC-Record-ID"] != f"<{PAGE}>" else None
     is_response = fields["WARC-Type"] == "response"
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if is_response and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
     return {
         "page_id": page_id,
         "record_type": fields["WARC-Type"],
         "refers_to": number("WARC-Refers-To"),
         "payload_bytes": size,
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "payload_digest": digest,
         "payload": payload if is_response else None,
     }

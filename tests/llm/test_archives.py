@@ -5,6 +5,7 @@ import io
 import zipfile
 
 import pyarrow as pa
+import pytest
 
 from graphloom.llm import archives
 
@@ -30,6 +31,15 @@ def test_round_trip(spark, monkeypatch):
     assert archives.read_pages(archives.write_pages(frame.limit(0))).count() == 0
 
 
+def test_a_damaged_payload_is_noticed():
+    html = b"<p>some page</p>"
+    packed = archives.record(1, "http://a/", html, hashlib.sha1(html).hexdigest(), None)
+    (content,) = archives.unpacked(packed, [len(packed)])
+    assert archives.parsed(content)["payload"] == html
+    with pytest.raises(ValueError, match="damaged"):
+        archives.parsed(content.replace(b"some", b"same"))
+
+
 def test_members_of_other_zip_files():
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as file:
