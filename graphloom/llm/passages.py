@@ -27,8 +27,9 @@ from graphloom.llm.byte_columns import flat_bytes, merged, row_slices, small_bat
 from graphloom.llm.range_hash import BYTE_VALUES, RangeHash
 from graphloom.session import materialize, ship_package
 
-#: Text of which one suffix order is made, in bytes, unless one anchor has more.
-SORTED_BYTES = 1 << 20
+#: Text of which one suffix order is made, in bytes, unless one anchor has more. Sorting
+#: takes about a hundred times as much memory.
+SORTED_BYTES = 1 << 18
 #: Longer texts are read in parts that overlap by a string less one byte.
 PART_BYTES = 8 << 20
 PLACE_BITS = np.uint64(24)

@@ -15,7 +15,7 @@ def test_each_stage_takes_effect(spark, tables):
     pick = random.Random(1)
     words = lambda n: " ".join("".join(pick.choices("aeioulmnrst", k=pick.randrange(2, 9))) for _ in range(n))
     passage, question = words(120), words(30)
-    short_words = " ".join("".join(pick.choices("aeioulmnrst", k=4)) for _ in range(55))
+    short_words = " ".join("".join(pick.choices("aeioulmnrst", k=5)) for _ in range(55))
     shared_line = words(40)
     good = [(i, "\n".join(words(pick.randrange(20, 150)) for _ in range(1 + i % 4)), "en", "web", 0) for i in range(60)]
     bad = [(100 + i, "!! ".join(["BUY"] * 200), "en", "web", 0) for i in range(60)]
