@@ -40,12 +40,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the passages of more than 50 words that stand in several places.
 
-    They are looked for as strings of 200 bytes, which so many words have unless most are
-    of three letters and fewer. Where a cut falls into a character, the rest of that character
-    goes too, as do replacement characters in such a text; documents without a text left
-    go as a whole.
+    They are looked for as strings of 255 bytes, which so many words have if four letters is
+    their mean length. Where a cut falls into a character, the rest of that character goes
+    too, as do replacement characters in such a text; documents without a text left go as a
+    whole.
     """
-    cut = passages.remove_repeated(docs, least_bytes=200, least_words=51, anchor_bytes=50)
+    cut = passages.remove_repeated(docs, least_bytes=255, least_words=51, anchor_bytes=100)
     text = F.when(F.size("passages.removed") == 0, F.col("text")).otherwise(
         F.replace(F.make_valid_utf8(F.col("passages.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     )
