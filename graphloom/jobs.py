@@ -420,8 +420,11 @@ def moved_files(spark, tables_dir):
 
 
 def apply_topic_retention(spark, tables_dir):
-    """Write the log trimmed by each topic's retention setting; return the messages that stay."""
-    kept = history.retained_messages(topic_log(spark, tables_dir), topic_config(spark, tables_dir))
+    """Write the log trimmed by each topic's retention setting; return the messages that stay.
+
+    Retention counts back from the session's run time, or from the newest message without one.
+    """
+    kept = history.retained_messages(topic_log(spark, tables_dir), topic_config(spark, tables_dir), run_time(spark))
     return materialize(kept, "trimmed-log").select("topic", "partition", "offset", "timestamp", "key", "value")
 
 

@@ -40,17 +40,20 @@ def graph_change_history(raw: DataFrame) -> DataFrame:
     )
 
 
-def retained_messages(raw: DataFrame, config: DataFrame) -> DataFrame:
-    """The messages that stay under each topic's retention, counted back from the newest message.
+def retained_messages(raw: DataFrame, config: DataFrame, at: str | None = None) -> DataFrame:
+    """The messages that stay under each topic's retention, counted back from ``at``, by default from the newest message.
 
     A topic with a null ``retention_ms`` is compacted: the latest good message of each
     key stays, whatever its age. Topics without settings keep everything.
     """
-    newest = raw.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    if at is None:
+        now = F.lit(raw.agg(F.unix_micros(F.max("timestamp"))).first()[0]).cast("bigint")
+    else:
+        now = F.unix_micros(F.to_timestamp(F.lit(at)))
     limits = config.groupBy("topic").agg(F.max("retention_ms").alias("_limit"), F.lit(True).alias("_listed"))
     rows = raw.join(limits, "topic", "left")
     compacted = F.col("_listed").isNotNull() & F.col("_limit").isNull()
-    oldest = F.timestamp_micros(F.lit(newest).cast("bigint") - F.col("_limit") * 1000)
+    oldest = F.timestamp_micros(now - F.col("_limit") * 1000)
     recent = rows.filter(F.col("_listed").isNull() | (F.col("timestamp") >= oldest)).select(*raw.columns)
     keyed = with_faults(rows.filter(compacted).select(*raw.columns)).filter("reason IS NULL").select(*raw.columns)
     return recent.unionByName(latest_by_arrival(keyed, ["topic", "key"]))
