@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from graphloom.functions.ids import error_id, file_id
 from graphloom.functions.sql_text import CORPUS_CTE, uuid5_sql
 from graphloom.functions.text import lf_line_count, splitlines_count
-from graphloom.plans import discovery, events, history, impact, layers, lineage, reconcile, replay, store
+from graphloom.plans import discovery, events, history, impact, inspection, layers, lineage, reconcile, replay, store
 from graphloom.plans.graph import Graph, run_totals
 from graphloom.plans.graph import callee_counts as count_callees
 from graphloom.plans.publish import (
@@ -242,6 +242,16 @@ def change_impact(spark, tables_dir):
     return impact.change_impact(graph(spark, tables_dir, with_code=False))
 
 
+def function_metrics(spark, tables_dir):
+    """Per function: lines, cyclomatic complexity and calls, to find those that are hardest to change."""
+    return inspection.function_metrics(graph(spark, tables_dir, persist=False, with_code=False))
+
+
+def trace_data_flows(spark, tables_dir, sources=None, sinks=None):
+    """Calls that receive a value from other calls, however many assignments lie between."""
+    return inspection.trace_data_flows(graph(spark, tables_dir, with_code=False), sources, sinks)
+
+
 def duplicate_functions(spark, tables_dir):
     """Functions that were copied within the corpus, also with other names, in groups."""
     found = Graph.extract(corpus(spark, tables_dir), with_code=False, with_copies=True)
