@@ -94,9 +94,9 @@ def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return discovery.build_manifest(corpus(spark, tables_dir))
 
 
-def graph(spark: SparkSession, tables_dir: str, persist: bool = True, with_code: bool = True, files=None) -> Graph:
+def graph(spark: SparkSession, tables_dir: str, persist: bool = True, with_code: bool = True, limit: int = 0, files=None) -> Graph:
     """The extracted graph of the selected files (syntax table written once unless persist=False)."""
-    return Graph.extract(corpus(spark, tables_dir), files=files, with_code=with_code, at=run_time(spark), persist=persist)
+    return Graph.extract(corpus(spark, tables_dir), limit=limit, files=files, with_code=with_code, at=run_time(spark), persist=persist)
 
 
 # ---- discovery -----------------------------------------------------------------------
@@ -128,9 +128,9 @@ def manifest_csv_roundtrip(spark, tables_dir):
     return sinks.read_manifest(spark, path)
 
 
-def select_source_files(spark, tables_dir):
-    """Paths chosen for extraction: every 'source' file."""
-    return discovery.select_sources(manifest(spark, tables_dir))
+def select_source_files(spark, tables_dir, limit=0, files=None):
+    """Paths chosen for extraction: every 'source' file, the first ``limit`` of them, or the named files."""
+    return discovery.select_sources(manifest(spark, tables_dir), limit, files)
 
 
 def category_counts(spark, tables_dir):
@@ -263,15 +263,15 @@ def import_layers(spark, tables_dir):
     return layers.import_layers(corpus(spark, tables_dir))
 
 
-def dry_run_extraction(spark, tables_dir):
-    """Parse every selected file without publishing; log the run totals."""
-    files = materialize(graph(spark, tables_dir, persist=False, with_code=False).dry_run(), "dry-run")
-    totals = run_totals(files).first()
+def dry_run_extraction(spark, tables_dir, limit=0, files=None):
+    """Parse every selected file (see ``select_source_files``) without publishing; log the run totals."""
+    outcome = materialize(graph(spark, tables_dir, persist=False, with_code=False, limit=limit, files=files).dry_run(), "dry-run")
+    totals = run_totals(outcome).first()
     _report(
         f"dry run: {totals['files']} files, {totals['parsed']} parsed, {totals['failed']} failed, "
         f"{totals['nodes']} nodes, {totals['edges']} edges"
     )
-    return files
+    return outcome
 
 
 def _published(spark, path: str) -> DataFrame:
@@ -280,21 +280,21 @@ def _published(spark, path: str) -> DataFrame:
     )
 
 
-def publish_graph_events(spark, tables_dir):
-    """Extract and publish every selected file to a topic folder; return the messages."""
-    g = graph(spark, tables_dir)
+def publish_graph_events(spark, tables_dir, limit=0, files=None):
+    """Extract and publish every selected file (see ``select_source_files``) to a topic folder; return the messages."""
+    g = graph(spark, tables_dir, limit=limit, files=files)
     path = scratch_path(spark, "topics")
     publish_to_folder(graph_messages(g, schema_version(spark)), path, topic_config(spark, tables_dir), run_time(spark))
     return _published(spark, path)
 
 
-def publish_to_topics(spark, tables_dir):
+def publish_to_topics(spark, tables_dir, limit=0, files=None):
     """Publish every selected file onto the existing log; end offsets per topic confirm that all messages arrived.
 
     With the setting spark.graphloom.kafkaServers the messages go to that broker,
     else to a topic folder that continues the log.
     """
-    messages = graph_messages(graph(spark, tables_dir), schema_version(spark)).drop("file_path")
+    messages = graph_messages(graph(spark, tables_dir, limit=limit, files=files), schema_version(spark)).drop("file_path")
     servers = spark.conf.get(KAFKA_SERVERS_KEY, None)
     if servers:
         log_now = lambda: read_kafka(spark, servers, ingest.TOPICS)

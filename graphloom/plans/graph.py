@@ -24,7 +24,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -248,37 +248,7 @@ class Graph:
 
     def validate(self) -> DataFrame:
         """Per file: surplus node and edge rows, dangling edges, and the verdict."""
-        nodes = self.node_rows.select("file_path", "id")
-        edges = self.edges().select("file_path", "id", "source_id", "target_id")
-        node_dups = nodes.groupBy("file_path", "id").count().groupBy("file_path").agg(
-            F.sum(F.col("count") - 1).alias("duplicate_nodes")
-        )
-        edge_dups = edges.groupBy("file_path", "id").count().groupBy("file_path").agg(
-            F.sum(F.col("count") - 1).alias("duplicate_edges"), F.sum("count").alias("_edges")
-        )
-        src = nodes.select("file_path", F.col("id").alias("source_id"))
-        tgt = nodes.select("file_path", F.col("id").alias("target_id"))
-        whole = (
-            edges.join(src, ["file_path", "source_id"], "left_semi")
-            .join(tgt, ["file_path", "target_id"], "left_semi")
-            .groupBy("file_path")
-            .agg(F.count(F.lit(1)).alias("_whole"))
-        )
-        zero = F.lit(0).cast("bigint")
-        out = (
-            node_dups.join(edge_dups, "file_path", "left")
-            .join(whole, "file_path", "left")
-            .select(
-                "file_path",
-                F.col("duplicate_nodes").cast("bigint").alias("duplicate_nodes"),
-                F.coalesce(F.col("duplicate_edges").cast("bigint"), zero).alias("duplicate_edges"),
-                (F.coalesce(F.col("_edges"), zero) - F.coalesce(F.col("_whole"), zero)).cast("bigint").alias("dangling_edges"),
-            )
-        )
-        return out.withColumn(
-            "valid",
-            (F.col("duplicate_nodes") == 0) & (F.col("duplicate_edges") == 0) & (F.col("dangling_edges") == 0),
-        )
+        return validated(self.node_rows, self.edges())
 
     def edge_kind_counts(self) -> DataFrame:
         """Edges per kind that occurs, most first."""
@@ -288,6 +258,29 @@ class Graph:
         )
 
 
+def validated(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per file: surplus node and edge rows, edge rows without their source or target node, and the verdict.
+
+    Nodes and both ends of every edge are shuffled once, to the task of their node. From
+    there on only edges that miss a node remain apart, so that one which misses both counts once.
+    """
+    end = lambda name: F.struct(F.col(f"{name}_id").alias("node"), F.lit(name).alias("role"))
+    ends = edges.select("file_path", F.col("id").alias("edge"), F.inline(F.array(end("source"), end("target"))))
+    rows = nodes.select("file_path", F.lit(None).cast("string").alias("edge"), F.col("id").alias("node"), F.lit("node").alias("role"))
+    rows = rows.unionByName(ends).repartition("file_path", "node")
+    counted = rows.groupBy("file_path", "node", "edge", "role").agg(F.count(F.lit(1)).alias("copies"))
+    is_node = F.max(F.col("role") == "node").over(Window.partitionBy("file_path", "node"))
+    surplus = lambda name: F.sum(F.when(F.col("role") == name, F.col("copies") - 1).otherwise(0))
+    found = counted.withColumn("missing", F.when(~is_node, F.col("edge"))).groupBy("file_path", "missing").agg(
+        surplus("node").alias("nodes"), surplus("source").alias("edges"), F.max("copies").alias("copies")
+    )
+    report = found.groupBy("file_path").agg(
+        F.sum("nodes").alias("duplicate_nodes"), F.sum("edges").alias("duplicate_edges"),
+        F.sum(F.when(F.col("missing").isNotNull(), F.col("copies")).otherwise(0)).alias("dangling_edges"),
+    )
+    return report.withColumn("valid", F.expr("duplicate_nodes + duplicate_edges + dangling_edges = 0"))
+
+
 def run_totals(dry_run: DataFrame) -> DataFrame:
     """One row of totals over the rows of ``Graph.dry_run``."""
     zero = F.lit(0).cast("bigint")

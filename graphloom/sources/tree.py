@@ -3,18 +3,22 @@
 ``spark.read.format("python_tree").load(root)`` returns one row per ``*.py``
 file below ``root`` with its path relative to the root ('/'-separated) and its
 raw bytes; empty files and names starting with '_' or '.' are kept, unlike
-Spark's ``binaryFile`` source. The driver only lists the entries directly
-below the root; each sub-directory becomes one input partition that is walked
-and read by an executor, so no file list or file content passes through the
-driver. The root must be on storage every executor can read.
-
-Options: ``glob`` (file name pattern, default ``*.py``).
+Spark's ``binaryFile`` source. The driver lists folders from the
+root downwards only until there are enough parts for all tasks; each part is
+walked and read by an executor, so no file content passes through the driver.
+Folders with many files are split. The root must be on storage every executor can read.
+
+Options: ``glob`` (file name pattern, default ``*.py``), ``tasks`` (parts at which the
+driver stops listing, default 1000) and ``filesPerTask`` (files of one folder that a
+task reads, default 1000).
 """
 
 from __future__ import annotations
 
 import fnmatch
 import os
+import zlib
+from collections import deque
 from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -26,38 +30,49 @@ CORPUS_SCHEMA = StructType(
 
 
 class _Subtree(InputPartition):
-    def __init__(self, root: str, entry: str | None) -> None:
-        super().__init__(entry)
-        self.root = root
-        self.entry = entry  # a directory below the root, or None for the root's own files
+    """One task's part: all below a folder, or a share of the files directly in it."""
+
+    def __init__(self, folder: str, share: int | None = None, shares: int = 1) -> None:
+        super().__init__((folder, share))
+        self.folder = folder
+        self.share = share
+        self.shares = shares
 
 
 class _TreeReader(DataSourceReader):
-    def __init__(self, root: str, pattern: str) -> None:
+    def __init__(self, root: str, pattern: str, tasks: int, files_per_task: int) -> None:
         self.root = root
         self.pattern = pattern
+        self.tasks = tasks
+        self.files_per_task = files_per_task
 
     def partitions(self) -> list[InputPartition]:
-        entries = sorted(os.listdir(self.root))
-        dirs = [e for e in entries if os.path.isdir(os.path.join(self.root, e))]
-        return [_Subtree(self.root, None)] + [_Subtree(self.root, d) for d in dirs]
+        parts, below = [], deque([self.root])
+        while below and (not parts or len(parts) + len(below) < self.tasks):
+            folder, files = below.popleft(), 0
+            with os.scandir(folder) as entries:
+                for entry in entries:
+                    if entry.is_dir(follow_symlinks=folder == self.root):
+                        below.append(entry.path)
+                    else:
+                        files += fnmatch.fnmatchcase(entry.name, self.pattern)
+            shares = -(-files // self.files_per_task)
+            parts += [_Subtree(folder, share, shares) for share in range(shares)]
+        return parts + [_Subtree(folder) for folder in below] or [_Subtree(self.root)]
 
     def _files(self, part: _Subtree) -> Iterator[str]:
-        if part.entry is None:
-            for name in sorted(os.listdir(part.root)):
-                full = os.path.join(part.root, name)
-                if os.path.isfile(full) and fnmatch.fnmatchcase(name, self.pattern):
-                    yield full
-            return
-        for folder, subdirs, names in os.walk(os.path.join(part.root, part.entry)):
+        for folder, subdirs, names in os.walk(part.folder):
             subdirs.sort()
             for name in sorted(names):
-                if fnmatch.fnmatchcase(name, self.pattern):
+                mine = part.share is None or zlib.crc32(os.fsencode(name)) % part.shares == part.share
+                if mine and fnmatch.fnmatchcase(name, self.pattern):
                     yield os.path.join(folder, name)
+            if part.share is not None:
+                return
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         for full in self._files(partition):
-            rel = os.path.relpath(full, partition.root).replace(os.sep, "/")
+            rel = os.path.relpath(full, self.root).replace(os.sep, "/")
             try:
                 with open(full, "rb") as fh:
                     content = fh.read()
@@ -80,13 +95,15 @@ class PythonTreeSource(DataSource):
         root = self.options.get("path")
         if not root:
             raise ValueError("python_tree needs a root folder: load(root)")
-        return _TreeReader(root, self.options.get("glob", "*.py"))
+        return _TreeReader(
+            root, self.options.get("glob", "*.py"), int(self.options.get("tasks", 1000)), int(self.options.get("filesPerTask", 1000))
+        )
 
 
-def scan_source_files(spark, root: str, glob: str = "*.py"):
+def scan_source_files(spark, root: str, glob: str = "*.py", **options):
     """The corpus below ``root``: relative_path, content (see module docstring)."""
     from graphloom.session import ship_package
 
     ship_package(spark)
     spark.dataSource.register(PythonTreeSource)
-    return spark.read.format("python_tree").option("glob", glob).load(root)
+    return spark.read.format("python_tree").options(glob=glob, **options).load(root)

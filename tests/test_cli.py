@@ -3,7 +3,7 @@
 import pytest
 from test_streaming import append_file, edge, node
 
-from graphloom.__main__ import job_names
+from graphloom.__main__ import job_names, main
 from graphloom.session import default_root
 from graphloom.streaming.__main__ import main as ingest_command
 from graphloom.streaming.ingest import read_store
@@ -17,6 +17,23 @@ def test_jobs_are_listed():
     assert "graph" not in names  # takes more than (spark, tables_dir)
 
 
+def test_options_of_jobs(spark, tables, tmp_path):
+    files = [(f"a/m{i}.py", f"v = read{i}()\nrun(v)\n".encode()) for i in range(4)]
+    folder = tables(spark, source_files=spark.createDataFrame(files, "relative_path string, content binary"))
+
+    def rows(*arguments):
+        out = str(tmp_path / f"out{len(list(tmp_path.iterdir()))}")
+        main([arguments[0], folder, "--out", out, *arguments[1:]])
+        return spark.read.parquet(out).collect()
+
+    assert {r.file_path for r in rows("dry_run_extraction", "--limit", "2")} == {"a/m0.py", "a/m1.py"}
+    assert {r.file_path for r in rows("dry_run_extraction", "--files", "a/m3.py", "a/m1.py", "a/none.py")} == {"a/m3.py", "a/m1.py"}
+    flows = rows("trace_data_flows", "--sources", "read1", "read2", "--sinks", "run")
+    assert sorted((r.source_name, r.sink_name, r.assignments) for r in flows) == [("read1", "run", 1), ("read2", "run", 1)]
+    with pytest.raises(SystemExit):
+        main(["category_counts", folder, "--limit", "2"])
+
+
 def test_ingest_command_fills_the_stores_and_goes_on(spark, tmp_path):
     log, stores = str(tmp_path / "log"), str(tmp_path / "stores")
     append_file(spark, log, [("cpg-nodes", 0, 0, "n1", node(1)), ("cpg-edges", 0, 0, "e1", edge(1, 1, 2))])

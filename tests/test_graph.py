@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from graphloom.plans.graph import Graph
+from graphloom.plans.graph import Graph, validated
 
 # Program text, nodes, AST, CFG, DFG and CALL edges.
 PROGRAMS = [
@@ -138,3 +138,14 @@ def test_inserted_line_rekeys_positions(spark):
     ids_after = {r.id for r in after.nodes().collect()}
     assert len(ids_before & ids_after) > 0  # position-less root and contexts of the root keep ids
     assert len(ids_before - ids_after) > 0
+
+
+def test_damaged_graphs_are_found(spark):
+    nodes = spark.createDataFrame([("a", "n1"), ("a", "n2"), ("a", "n2"), ("a", "n2"), ("b", "n1"), ("c", "n3")], "file_path string, id string")
+    edges = [
+        ("a", "e1", "n1", "n2"), ("a", "e1", "n1", "n2"),  # twice
+        ("a", "e2", "n1", "gone"), ("a", "e3", "gone", "n2"), ("a", "e4", "gone", "lost"), ("a", "e5", "gone", "gone"),
+        ("b", "e6", "n1", "n2"), ("b", "e6", "n1", "n2"),  # n2 is in another file
+    ]
+    rows = validated(nodes, spark.createDataFrame(edges, "file_path string, id string, source_id string, target_id string")).collect()
+    assert {tuple(r) for r in rows} == {("a", 2, 1, 4, False), ("b", 0, 1, 2, False), ("c", 0, 0, 0, True)}
