@@ -5,10 +5,15 @@ coordinates count. So vectors are turned onto their principal axes and sorted by
 cells of a grid over the leading ones, whose width is the largest distance of a link.
 The order is cut into blocks. Blocks whose bounds are further apart than that are never
 joined, and within a join of two blocks the same holds for their halves, and so on.
+
+Vectors spread evenly in many dimensions can't be told apart by bounds, so then all blocks
+meet, and each is sent to as many tasks as there are blocks. Blocks are therefore as large
+as memory allows, but small enough to give every core some pairs of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +24,10 @@ from pyspark.sql import functions as F
 from graphloom.llm.components import component_roots
 from graphloom.session import materialize, ship_package
 
-#: Leading axes in the grid, vectors in a block, and in the smallest part of one that is bounded.
-AXES, BLOCK_ROWS, PART_ROWS = 6, 4096, 128
+#: Leading axes in the grid, and vectors in the smallest part of a block that is bounded.
+AXES, PART_ROWS = 6, 128
+#: Largest size of a block, and the number of vectors below which it isn't cut further for more tasks.
+BLOCK_BYTES, LEAST_BLOCK_ROWS = 8 << 20, 1024
 
 
 def near_duplicate_groups(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
@@ -86,10 +93,18 @@ def principal_axes(nodes: DataFrame, size: int) -> np.ndarray:
     return np.linalg.eigh(np.array([row.sums for row in sorted(lines)]))[1][:, ::-1]
 
 
+def rows_of_block(vectors: int, size: int, cores: int) -> int:
+    """Vectors in each block, so that there are about two pairs of blocks for each core."""
+    wanted = max(LEAST_BLOCK_ROWS, math.ceil(vectors / math.sqrt(4 * cores)))
+    return max(1, min(wanted, BLOCK_BYTES // (8 * size)))
+
+
 def _links(nodes: DataFrame, size: int, least_cosine: float) -> DataFrame:
     """(node, links, root): links of a node within one pair of blocks, and the least node they reach there."""
     reach = float(np.sqrt(2 - 2 * least_cosine)) + 1e-9
     axes, leading = principal_axes(nodes, size), min(AXES, size)
+    count, cores = nodes.count(), nodes.sparkSession.sparkContext.defaultParallelism
+    block_rows = rows_of_block(count, size, cores)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,9 +116,9 @@ def _links(nodes: DataFrame, size: int, least_cosine: float) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         for batch in [*batches, None]:
-            while rows >= BLOCK_ROWS or (batch is None and rows):
+            while rows >= block_rows or (batch is None and rows):
                 table = pa.Table.from_batches(held).combine_chunks()
-                block, rest = table.slice(0, BLOCK_ROWS), table.slice(BLOCK_ROWS)
+                block, rest = table.slice(0, block_rows), table.slice(block_rows)
                 held, rows = rest.to_batches(), len(rest)
                 units = block.column("unit").combine_chunks().flatten().to_numpy().reshape(len(block), -1)
                 ids, copies = (block.column(name).to_numpy() for name in ("node", "copies"))
@@ -116,7 +131,7 @@ def _links(nodes: DataFrame, size: int, least_cosine: float) -> DataFrame:
                 rows += len(batch)
 
     placed = nodes.select("node", "copies", "embedding").mapInArrow(place, "node long, copies long, cells array<long>, unit array<double>")
-    parts = max(1, -(-nodes.count() // BLOCK_ROWS))
+    parts = max(1, count // (4 * block_rows))  # several blocks each, as the last one may be small
     ordered = placed.repartitionByRange(parts, "cells", "node").sortWithinPartitions("cells", "node")
     kind = "block long, low array<double>, high array<double>, ids binary, copies binary, units binary"
     blocks = materialize(ordered.mapInArrow(cut, kind), "blocks")
@@ -131,32 +146,46 @@ def _links(nodes: DataFrame, size: int, least_cosine: float) -> DataFrame:
     gap = F.zip_with(F.zip_with("low2", "high", lambda a, b: a - b), F.zip_with("low", "high2", lambda a, b: a - b), lambda a, b: F.greatest(a, b, F.lit(0.0)))
     near = F.aggregate(gap, F.lit(0.0), lambda total, x: total + x * x) <= reach * reach
     pairs = bounds.join(others, "cell").filter(F.col("block") <= F.col("other")).filter(near).select("block", "other").distinct()
-    left = blocks.select("block", "ids", "copies", "units")
-    right = blocks.select(F.col("block").alias("other"), *(F.col(x).alias(f"{x}2") for x in ("ids", "copies", "units")))
+    pairs = materialize(pairs, "block-pairs")
+    # The pairs are far smaller than the blocks, so each block is sent once for each pair, and only then.
+    contents = ["ids", "copies", "units"]
+    first_end = pairs.join(blocks, "block").select("block", "other", F.lit(0).alias("end"), *contents)
+    second_end = pairs.filter("block <> other").join(blocks.withColumnRenamed("block", "other"), "other")
+    ends = first_end.unionByName(second_end.select("block", "other", F.lit(1).alias("end"), *contents))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for batch in batches:
             for i in range(len(batch)):
-                pair = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                yield linked(*(_block(pair, end, size) for end in ("", "2")), pair["block"] == pair["other"], least_cosine)
+                block, other, end, *parts = (column[i] for column in batch.columns)
+                here = _block(parts, size)
+                if block == other:
+                    yield linked(here, here, True, least_cosine)
+                elif end.as_py() == 0:
+                    held = here
+                else:
+                    yield linked(held, here, False, least_cosine)
 
-    return pairs.join(left, "block").join(right, "other").repartition("block", "other").mapInArrow(compare, "node long, links long, root long")
+    tasks = max(1, min(pairs.count(), 50 * cores))
+    ordered = ends.repartition(tasks, "block", "other").sortWithinPartitions("block", "other", "end")
+    return ordered.mapInArrow(compare, "node long, links long, root long")
 
 
 BLOCK_COLUMNS = ["block", "low", "high", "ids", "copies", "units"]
 
 
-def _block(pair: dict, end: str, size: int) -> tuple[np.ndarray, ...]:
-    ids, copies = (np.frombuffer(pair[name + end], np.int64) for name in ("ids", "copies"))
-    return ids, copies, np.frombuffer(pair["units" + end]).reshape(-1, size)
+def _block(parts: list[pa.Scalar], size: int) -> tuple[np.ndarray, ...]:
+    ids, copies, units = (part.as_buffer() for part in parts)
+    return np.frombuffer(ids, np.int64), np.frombuffer(copies, np.int64), np.frombuffer(units).reshape(-1, size)
 
 
 def linked(a: tuple, b: tuple, same: bool, least_cosine: float) -> pa.RecordBatch:
     """The links between two blocks, or within one, as a row for each linked node."""
     reach = np.sqrt(2 - 2 * least_cosine) + 1e-9
-    counts = [np.zeros(len(x[0]), np.int64) for x in (a, b)]
-    roots = [x[0].copy() for x in (a, b)]
-    places = [np.arange(len(a[0])), np.arange(len(b[0]))]
+    ids = a[0] if same else np.concatenate([a[0], b[0]])
+    shift = 0 if same else len(a[0])  # place of the second block's first node
+    counts = np.zeros(len(ids), np.int64)
+    stars: list[tuple[np.ndarray, np.ndarray]] = []
 
     def join(i: np.ndarray, j: np.ndarray) -> None:
         if same and i[0] > j[-1]:
@@ -173,27 +202,37 @@ def linked(a: tuple, b: tuple, same: bool, least_cosine: float) -> pa.RecordBatc
         near = x @ y.T >= least_cosine
         if same:
             near &= i[:, None] < j[None, :]
-        one, two = np.nonzero(near)
-        if len(one):
-            one, two = i[one], j[two]
-            np.add.at(counts[0], one, b[1][two])
-            np.add.at(counts[1], two, a[1][one])
-            found.append((one, two))
-
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+        if near.any():
+            counts[i] += near @ b[1][j]
+            counts[j + shift] += a[1][i] @ near
+            stars.append(part_stars(near, i, j + shift))
+
     if len(a[0]) and len(b[0]):
-        join(*places)
-    changed = bool(found)
-    while changed:  # the least id moves along the links until nothing changes
-        changed = False
-        for one, two in found:
-            least = np.minimum(roots[0][one], roots[1][two])
-            if np.any(least < roots[0][one]) or np.any(least < roots[1][two]):
-                changed = True
-                np.minimum.at(roots[0], one, least)
-                np.minimum.at(roots[1], two, least)
-        if same:
-            roots[0] = roots[1] = np.minimum(*roots)
-    some = [np.flatnonzero(c) for c in counts]
-    columns = [np.concatenate([x[0][some[0]], y[some[1]]]) for x, y in ((a, b[0]), (counts, counts[1]), (roots, roots[1]))]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["node", "links", "root"])
+        join(np.arange(len(a[0])), np.arange(len(b[0])))
+    roots = ids.copy()
+    one, two = (np.concatenate(x) for x in zip(*stars, strict=True)) if stars else (np.zeros(0, int),) * 2
+    while len(one):  # the least id moves along the links until nothing changes
+        least = np.minimum(roots[one], roots[two])
+        if np.array_equal(least, roots[one]) and np.array_equal(least, roots[two]):
+            break
+        np.minimum.at(roots, one, least)
+        np.minimum.at(roots, two, least)
+    some = np.flatnonzero(counts)
+    return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, counts, roots)], ["node", "links", "root"])
+
+
+def part_stars(near: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each linked row and column with the first node that it is connected to by the links ``near``.
+
+    However many links there are, these connect the same nodes and are no more than the nodes.
+    """
+    none = max(rows[-1], columns[-1]) + 1
+    of_rows, of_columns = rows, columns
+    while True:
+        new_rows = np.minimum(of_rows, np.where(near, of_columns, none).min(axis=1))
+        new_columns = np.minimum(of_columns, np.where(near, new_rows[:, None], none).min(axis=0))
+        if np.array_equal(new_rows, of_rows) and np.array_equal(new_columns, of_columns):
+            break
+        of_rows, of_columns = new_rows, new_columns
+    some_rows, some_columns = near.any(axis=1), near.any(axis=0)
+    return np.append(rows[some_rows], columns[some_columns]), np.append(of_rows[some_rows], of_columns[some_columns])

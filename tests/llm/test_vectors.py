@@ -14,9 +14,9 @@ def made_up_vectors():
     return near + odd + near[:3] + near[:2] + [[2 * x for x in near[0]], [1.0, 0.0], [2.0, 0.1]]
 
 
-@pytest.mark.parametrize("block_rows", [vectors.BLOCK_ROWS, 50])
+@pytest.mark.parametrize("block_rows", [4096, 50])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_rows):
-    monkeypatch.setattr(vectors, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(vectors, "BLOCK_BYTES", block_rows * 8 * 8)
     monkeypatch.setattr(vectors, "PART_ROWS", 10)
     rows = made_up_vectors()
     frame = spark.createDataFrame([(1000 - i, v, i) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, node int")
@@ -36,3 +36,22 @@ def test_nothing_to_compare(spark):
     frame = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")
     assert sorted(map(tuple, vectors.near_duplicate_groups(frame).collect())) == [(1, 0, 1), (2, 0, 2)]
     assert vectors.near_duplicate_groups(frame.limit(0)).count() == 0
+
+
+def test_blocks_fit_memory_and_give_every_core_work():
+    assert vectors.rows_of_block(10, 64, 8) == vectors.LEAST_BLOCK_ROWS
+    assert vectors.rows_of_block(60_000, 64, 4) == 15_000
+    assert vectors.rows_of_block(10**9, 64, 4000) * 64 * 8 == vectors.BLOCK_BYTES
+    assert vectors.rows_of_block(10**9, 10**7, 4000) == 1
+
+
+def test_many_links_are_kept_as_few(spark):
+    near = np.random.default_rng(2).random((30, 40)) < 0.04
+    rows, columns = np.arange(30), np.arange(30, 70)
+    nodes, firsts = vectors.part_stars(near, rows, columns)
+    links = [(i, 30 + j) for i, j in zip(*np.nonzero(near), strict=True)]
+    group = {n: n for n in range(70)}
+    for _ in range(70):
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    assert dict(zip(nodes.tolist(), firsts.tolist(), strict=True)) == {n: group[n] for link in links for n in map(int, link)}
