@@ -42,6 +42,12 @@ def test_known_counts(programs):
         assert got == (ast_n, cfg_n, dfg_n, call_n), path
 
 
+def test_an_edge_hashes_nothing_but_its_own_id(programs, capsys):
+    capsys.readouterr()
+    programs.edges().explain()
+    assert capsys.readouterr().out.count("sha1(") == 1
+
+
 def test_callees_and_function_sources(programs):
     calls = programs.call_edges().filter(F.col("file_path") == "src/p5.py").collect()
     assert sorted(r.callee for r in calls) == ["", "d", "m"]
