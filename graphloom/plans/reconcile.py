@@ -75,10 +75,14 @@ def _merged(files: DataFrame, graph: Graph, nodes: DataFrame, edges: DataFrame,
     """The stores with the fresh graph of parsed files, and what is stored for files that are neither parsed nor gone."""
     stamps = {"schema_version": F.lit(schema_version), "event_time": graph.run_time}
     fresh_nodes = graph.nodes().withColumns({"label": F.col("type"), **stamps}).select(*NODE_COLUMNS)
-    fresh_edges = graph.edges().withColumns(stamps).select(*EDGE_COLUMNS).dropDuplicates(["id"])
+    fresh_edges = graph.edges().withColumns(stamps).select(*EDGE_COLUMNS)
     replaced = files.filter("found <> 'failed'").select("file_path")
     old_nodes = nodes.join(replaced, "file_path", "left_anti").join(fresh_nodes.select("id"), "id", "left_anti").select(*NODE_COLUMNS)
     merged = materialize(fresh_nodes.unionByName(old_nodes), "reconciled-nodes")
     sources, targets = old_nodes.select(F.col("id").alias("source_id")), merged.select(F.col("id").alias("target_id"))
-    old_edges = edges.join(fresh_edges.select("id"), "id", "left_anti").join(sources, "source_id", "left_semi").join(targets, "target_id", "left_semi")
-    return merged, materialize(fresh_edges.unionByName(old_edges.select(*EDGE_COLUMNS)), "reconciled-edges")
+    old_edges = edges.join(sources, "source_id", "left_semi").join(targets, "target_id", "left_semi").select(*EDGE_COLUMNS)
+    # One row for each id, the fresh one where there is one, in a single pass over the fresh edges.
+    both = fresh_edges.withColumn("fresh", F.lit(True)).unionByName(old_edges.withColumn("fresh", F.lit(False)))
+    values = F.struct(*[name for name in EDGE_COLUMNS if name != "id"])
+    merged_edges = both.groupBy("id").agg(F.max_by(values, "fresh").alias("_r")).select("id", "_r.*")
+    return merged, materialize(merged_edges, "reconciled-edges")

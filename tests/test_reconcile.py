@@ -1,6 +1,6 @@
 """Reconciling stores with the corpus: right counts, whole stores, and nothing to do the second time."""
 
-from graphloom.plans import store
+from graphloom.plans import reconcile as plans, store
 from graphloom.plans.graph import Graph
 from graphloom.plans.publish import graph_messages, publish_to_folder
 from graphloom.plans.reconcile import COUNTS, reconcile
@@ -43,3 +43,21 @@ def test_second_run_changes_nothing(spark, tmp_path):
     second = reconcile(graph, frame(NEW), first.nodes, first.edges, "1.0.0")
     assert all(row[c] == 0 for row in second.files.collect() for c in COUNTS if not c.endswith("kept"))
     assert second.nodes.count() == first.nodes.count() and second.edges.exceptAll(first.edges).count() == 0
+
+
+def test_new_edges_are_worked_out_once_for_the_new_store(spark, monkeypatch, capsys):
+    shown = {}
+
+    def write(df, name):
+        capsys.readouterr()
+        df.explain()
+        shown[name] = capsys.readouterr().out
+        return df
+
+    monkeypatch.setattr(plans, "materialize", write)
+    files = spark.createDataFrame(list(OLD.items()), "relative_path string, content binary")
+    graph = Graph.extract(files, at=AT)
+    nodes = spark.createDataFrame([], "id string, " + ", ".join(f"{c} string" for c in store.NODE_COLUMNS[1:5]) + ", start_line int, start_column int, end_line int, end_column int, code string, properties map<string,string>, schema_version string, event_time timestamp")
+    edges = spark.createDataFrame([], "id string, source_id string, target_id string, type string, callee string, schema_version string, event_time timestamp")
+    reconcile(graph, files, nodes, edges, "1.0.0")
+    assert shown["reconciled-edges"].count("sha1(") == 1
